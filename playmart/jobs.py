@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity
-from playmart.sources.tables import log_events
+from playmart.plans import activity, matching
+from playmart.sources.tables import log_events, song_catalog
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,3 +112,53 @@ def approx_play_length_quantiles(spark, source_dir):
 
 def sample_plays_by_day(spark, source_dir, fraction: float = 0.01, seed: int = 42):
     return activity.sample_plays(_log(spark, source_dir), fraction, seed)
+
+
+# -- catalog and match reports ----------------------------------------------------
+
+def _log_and_catalog(spark, source_dir):
+    return log_events(spark, source_dir), song_catalog(spark, source_dir)
+
+
+def artist_profile_conflicts(spark, source_dir):
+    return matching.artist_profile_conflicts(song_catalog(spark, source_dir))
+
+
+def song_id_conflicts(spark, source_dir):
+    return matching.song_id_conflicts(song_catalog(spark, source_dir))
+
+
+def catalog_match_rate_daily(spark, source_dir):
+    return matching.catalog_match_rate_daily(*_log_and_catalog(spark, source_dir))
+
+
+def unmatched_plays(spark, source_dir):
+    return matching.unmatched_plays(*_log_and_catalog(spark, source_dir))
+
+
+def normalized_song_match(spark, source_dir):
+    return matching.normalized_song_match(*_log_and_catalog(spark, source_dir))
+
+
+def plays_by_release_decade(spark, source_dir):
+    return matching.plays_by_release_decade(*_log_and_catalog(spark, source_dir))
+
+
+def plays_by_artist_geo_cell(spark, source_dir):
+    return matching.plays_by_artist_geo_cell(*_log_and_catalog(spark, source_dir))
+
+
+def plays_by_weekday_hour(spark, source_dir):
+    return matching.plays_by_weekday_hour(*_log_and_catalog(spark, source_dir))
+
+
+def top_songs_per_day(spark, source_dir, k: int = 10):
+    return matching.top_songs_per_day(*_log_and_catalog(spark, source_dir), k=k)
+
+
+def top_artists_per_location(spark, source_dir, k: int = 5):
+    return matching.top_artists_per_location(*_log_and_catalog(spark, source_dir), k=k)
+
+
+def artist_weekly_trend(spark, source_dir):
+    return matching.artist_weekly_trend(*_log_and_catalog(spark, source_dir))
