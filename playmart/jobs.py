@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, matching
+from playmart.plans import activity, matching, sessions
 from playmart.sources.tables import log_events, song_catalog
 
 
@@ -162,3 +162,49 @@ def top_artists_per_location(spark, source_dir, k: int = 5):
 
 def artist_weekly_trend(spark, source_dir):
     return matching.artist_weekly_trend(*_log_and_catalog(spark, source_dir))
+
+
+# -- sessions, sequences and record identity -------------------------------------------
+
+def duplicate_events_report(spark, source_dir):
+    return sessions.duplicate_events_report(_log(spark, source_dir))
+
+
+def dedupe_log_events(spark, source_dir):
+    return sessions.dedupe_log_events(_log(spark, source_dir))
+
+
+def session_summary(spark, source_dir):
+    return sessions.session_summary(_log(spark, source_dir))
+
+
+def approx_session_length_quantiles(spark, source_dir):
+    return sessions.approx_session_length_quantiles(_log(spark, source_dir))
+
+
+def inactivity_sessions(spark, source_dir):
+    return sessions.inactivity_sessions(_log(spark, source_dir))
+
+
+def peak_concurrent_sessions(spark, source_dir):
+    return sessions.peak_concurrent_sessions(_log(spark, source_dir))
+
+
+def suspected_bot_users(spark, source_dir):
+    return sessions.suspected_bot_users(_log(spark, source_dir))
+
+
+def song_transitions(spark, source_dir):
+    return sessions.song_transitions(_log(spark, source_dir))
+
+
+def thumbs_feedback_by_song(spark, source_dir):
+    return sessions.thumbs_feedback_by_song(_log(spark, source_dir))
+
+
+def users_level_history(spark, source_dir):
+    return sessions.users_level_history(_log(spark, source_dir))
+
+
+def repeat_listens(spark, source_dir, n: int = 3):
+    return sessions.repeat_listens(_log(spark, source_dir), n)
