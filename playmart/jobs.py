@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import activity, matching, sessions
-from playmart.sources.tables import log_events, song_catalog
+from playmart import warehouse
+from playmart.sources import raw_json
+from playmart.sources.tables import log_events, log_json_paths, log_lines, song_catalog, song_files
+from playmart.warehouse import Warehouse
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,3 +211,24 @@ def users_level_history(spark, source_dir):
 
 def repeat_listens(spark, source_dir, n: int = 3):
     return sessions.repeat_listens(_log(spark, source_dir), n)
+
+
+# -- raw text: audit, key profile, quarantine staging ----------------------------------
+
+def daily_load_audit(spark, source_dir):
+    return raw_json.load_audit(log_lines(spark, source_dir), log_json_paths(spark, source_dir))
+
+
+def log_key_profile(spark, source_dir):
+    return raw_json.key_profile(log_lines(spark, source_dir), log_json_paths(spark, source_dir))
+
+
+def stage_log_lines_with_quarantine(spark, source_dir):
+    wh = Warehouse.scratch(spark, "log-lines")
+    return warehouse.stage_log_lines_with_quarantine(
+        wh, log_lines(spark, source_dir), log_json_paths(spark, source_dir))
+
+
+def stage_song_files_with_quarantine(spark, source_dir):
+    wh = Warehouse.scratch(spark, "song-files")
+    return warehouse.stage_song_files_with_quarantine(wh, song_files(spark, source_dir))

@@ -133,10 +133,22 @@ TIME = TableSpec(
     sort_by="weekday",
 )
 
+LOG_LINES_QUARANTINE = TableSpec(
+    "log_lines_quarantine",
+    _schema(("source_file", T.StringType()), ("line_no", T.LongType()), ("line", T.StringType())),
+    kind="quarantine",
+)
+
+SONG_FILES_QUARANTINE = TableSpec(
+    "song_files_quarantine",
+    _schema(("path", T.StringType()), ("body", T.StringType())),
+    kind="quarantine",
+)
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-TABLES = {t.name: t for t in ALL_TABLES}
+TABLES = {t.name: t for t in ALL_TABLES + (LOG_LINES_QUARANTINE, SONG_FILES_QUARANTINE)}
 
 # Order in which the post-load check reports the star tables.
 ROW_COUNT_ORDER = ("songplays", "users", "artists", "songs", "time")

@@ -33,8 +33,10 @@ from playmart.operators.keys import next_id_after
 from playmart.operators.quality import row_counts
 from playmart.plans import star
 from playmart.session import scratch_path
-from playmart.schemas import (ALL_TABLES, ROW_COUNT_ORDER, SONGPLAYS, STAGING_EVENTS,
-                              STAGING_SONGS, STAR_TABLES, TABLES, TableSpec)
+from playmart.schemas import (ALL_TABLES, LOG_LINES_QUARANTINE, ROW_COUNT_ORDER,
+                              SONG_FILES_QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS,
+                              STAR_TABLES, TABLES, TableSpec)
+from playmart.sources import raw_json
 from playmart.sources.json_files import read_event_files, read_song_files
 
 
@@ -167,3 +169,26 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
     """The post-load check: star table row counts in the order songplays, users,
     artists, songs, time. Empty tables report 0; nothing fails."""
     return wh.counts(list(ROW_COUNT_ORDER))
+
+
+def stage_log_lines_with_quarantine(wh: Warehouse, lines: DataFrame,
+                                    json_paths: list[str]) -> DataFrame:
+    """Parse raw log lines; append good ones to staging_events, bad ones to a quarantine.
+
+    The classification is checkpointed once, so both writes and the returned
+    rows come from a single parse. Returns the good rows with their file and line.
+    """
+    classified = raw_json.classify_log_lines(lines, json_paths).checkpoint(eager=True)
+    staged = raw_json.staged_from_lines(classified, json_paths)
+    wh.write(STAGING_EVENTS, staged.select(*STAGING_EVENTS.columns), "append")
+    wh.write(LOG_LINES_QUARANTINE, raw_json.quarantined_lines(classified), "append")
+    return staged
+
+
+def stage_song_files_with_quarantine(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Parse raw song files; append good ones to staging_songs, bad ones to a quarantine."""
+    classified = raw_json.classify_song_files(files).checkpoint(eager=True)
+    staged = raw_json.staged_from_song_files(classified)
+    wh.write(STAGING_SONGS, staged.select(*STAGING_SONGS.columns), "append")
+    wh.write(SONG_FILES_QUARANTINE, raw_json.quarantined_song_files(classified), "append")
+    return staged
