@@ -12,10 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, matching, sessions
+from pyspark.sql import functions as F
+
+from playmart.operators.keys import with_dense_ids
+from playmart.plans import activity, maintenance, matching, sessions, star
+from playmart.schemas import SONGPLAYS
+from playmart.session import scratch_path
+from playmart.sources.staging import staged_songs
 from playmart import warehouse
 from playmart.sources import raw_json
-from playmart.sources.tables import log_events, log_json_paths, log_lines, song_catalog, song_files
+from playmart.sources.tables import (log_events, log_json_paths, log_lines, song_catalog,
+                                     song_files, staged_inputs)
 from playmart.warehouse import Warehouse
 
 
@@ -232,3 +239,43 @@ def stage_log_lines_with_quarantine(spark, source_dir):
 def stage_song_files_with_quarantine(spark, source_dir):
     wh = Warehouse.scratch(spark, "song-files")
     return warehouse.stage_song_files_with_quarantine(wh, song_files(spark, source_dir))
+
+
+# -- warehouse maintenance: export, daily append, merges ----------------------------------
+
+def export_songplays_partitioned(spark, source_dir):
+    """Export the fact by year and month of start_time, then read the export back."""
+    events, songs = staged_inputs(spark, source_dir)
+    path = scratch_path(spark, "songplays-export")
+    maintenance.export_partitioned(star.songplays(events, songs), path)
+    return maintenance.read_export(spark, path)
+
+
+def incremental_songplays_daily(spark, source_dir, day: str = "2018-11-15"):
+    """Build the fact from files delivered before ``day``, then append that day's plays."""
+    log = log_events(spark, source_dir)
+    songs = staged_songs(song_catalog(spark, source_dir))
+    d = F.lit(day).cast("date")
+    wh = Warehouse.scratch(spark, "songplays-daily")
+    before = maintenance.songplays_for_file_dates(log, songs, lambda fd: fd < d)
+    wh.write("songplays", with_dense_ids(before, "songplay_id").select(*SONGPLAYS.columns))
+    new_rows = maintenance.songplays_for_file_dates(log, songs, lambda fd: fd == d)
+    wh.write("songplays", maintenance.append_songplays(wh.table("songplays"), new_rows), "append")
+    return wh.table("songplays")
+
+
+def merge_users_latest(spark, source_dir):
+    """Merge each delivery day's records into a users table, in file-date order."""
+    log = log_events(spark, source_dir)
+    path = scratch_path(spark, "users-latest")
+    empty = spark.createDataFrame([], maintenance.latest_user_rows(log).schema)
+    users = maintenance.apply_daily(log, empty, maintenance.merge_latest_users, path)
+    return users.drop("last_item")
+
+
+def upsert_events_by_event_key(spark, source_dir):
+    """Merge each delivery day's records into an event table keyed by (session, item)."""
+    log = log_events(spark, source_dir)
+    path = scratch_path(spark, "events-by-key")
+    empty = spark.createDataFrame([], log.select(*maintenance.KEYED_EVENT_COLUMNS).schema)
+    return maintenance.apply_daily(log, empty, maintenance.merge_events_by_key, path)
