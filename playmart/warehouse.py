@@ -89,12 +89,17 @@ class Warehouse:
     def create(self, spec: TableSpec) -> None:
         self.spark.sql(self.ddl(spec))
 
+    def attach(self, tables=ALL_TABLES) -> None:
+        """Register the tables of an existing warehouse folder (or create them empty)."""
+        for spec in tables:
+            self.create(spec)
+
     def reset(self, tables=ALL_TABLES) -> None:
-        """Drop all tables, then create them empty."""
+        """Drop all tables, then create them empty (their old rows are replaced)."""
         for spec in tables:
             self.drop(spec.name)
         for spec in tables:
-            self.create(spec)
+            self.write(spec, self.spark.createDataFrame([], spec.schema), "overwrite")
 
     # -- writes ----------------------------------------------------------
     def write(self, spec: TableSpec | str, df: DataFrame, mode: str = "overwrite") -> None:
