@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_dense_ids
-from playmart.plans import activity, maintenance, matching, sessions, star
+from playmart.plans import activity, graphs, maintenance, matching, sessions, star
 from playmart.schemas import SONGPLAYS
 from playmart.session import scratch_path
 from playmart.sources.staging import staged_songs
@@ -279,3 +279,13 @@ def upsert_events_by_event_key(spark, source_dir):
     path = scratch_path(spark, "events-by-key")
     empty = spark.createDataFrame([], log.select(*maintenance.KEYED_EVENT_COLUMNS).schema)
     return maintenance.apply_daily(log, empty, maintenance.merge_events_by_key, path)
+
+
+# -- listening-flow graphs ----------------------------------------------------------------
+
+def artist_transition_components(spark, source_dir):
+    return graphs.artist_transition_components(_log(spark, source_dir))
+
+
+def song_transition_pagerank(spark, source_dir):
+    return graphs.song_transition_pagerank(_log(spark, source_dir))
