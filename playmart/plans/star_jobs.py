@@ -248,3 +248,10 @@ SONGS_WITH_ARTISTS_SQL = STAGED_CTES_SQL + """
 SELECT s.song_id, s.title, s.year, s.duration, s.artist_id, a.name, a.location, a.latitude,
        a.longitude
 FROM songs s JOIN artists a ON s.artist_id = a.artist_id"""
+
+LOAD_STAR_SQL = STAGED_CTES_SQL + """
+SELECT 'songplays' AS table_name, COUNT(*) AS row_count FROM sp
+UNION ALL SELECT 'users', COUNT(*) FROM users
+UNION ALL SELECT 'songs', COUNT(*) FROM songs
+UNION ALL SELECT 'artists', COUNT(*) FROM artists
+UNION ALL SELECT 'time', COUNT(*) FROM time"""
