@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_dense_ids
-from playmart.plans import activity, graphs, maintenance, matching, sessions, star
+from playmart.plans import activity, graphs, maintenance, matching, models, sessions, star
 from playmart.schemas import SONGPLAYS
 from playmart.session import scratch_path
 from playmart.sources.staging import staged_songs
@@ -289,3 +289,26 @@ def artist_transition_components(spark, source_dir):
 
 def song_transition_pagerank(spark, source_dir):
     return graphs.song_transition_pagerank(_log(spark, source_dir))
+
+
+# -- listener models --------------------------------------------------------------------
+
+def churn_prediction_model(spark, source_dir):
+    """Churn risk per user, with the model's held-out area under the ROC curve."""
+    scores, auc = models.churn_scores(_log(spark, source_dir))
+    return scores.withColumn("heldout_auc", F.lit(auc))
+
+
+def upgrade_propensity_model(spark, source_dir):
+    """Upgrade score per user with free listening, with the held-out ROC area."""
+    scores, auc = models.upgrade_scores(_log(spark, source_dir))
+    return scores.withColumn("heldout_auc", F.lit(auc))
+
+
+def listener_taste_clusters(spark, source_dir, k: int = 8):
+    return models.taste_clusters(_log(spark, source_dir), k=k)
+
+
+def song_recommendations(spark, source_dir, n: int = 10):
+    events, songs = staged_inputs(spark, source_dir)
+    return models.recommend_songs(star.songplay_rows(events, songs), n=n)
