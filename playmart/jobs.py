@@ -1,5 +1,5 @@
-"""Runnable reports: each function reads a folder of source tables and returns
-the report as a lazy DataFrame.
+"""Runnable reports and jobs: each function reads a folder of source tables and
+returns its result as a DataFrame.
 
 ``source_dir`` holds the Parquet tables ``log_events`` (typed activity-log
 records), ``song_catalog`` (typed catalog records), ``log_lines`` (raw log
@@ -11,21 +11,19 @@ only wire the inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from playmart import warehouse
 from playmart.operators.keys import with_dense_ids
 from playmart.plans import activity, graphs, maintenance, matching, models, sessions, star
 from playmart.schemas import SONGPLAYS
 from playmart.session import scratch_path
-from playmart.sources.staging import staged_songs
-from playmart import warehouse
 from playmart.sources import raw_json
+from playmart.sources.staging import staged_songs
 from playmart.sources.tables import (log_events, log_json_paths, log_lines, song_catalog,
                                      song_files, staged_inputs)
 from playmart.warehouse import Warehouse
 
-
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_events(spark, source_dir)
 
