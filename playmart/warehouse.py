@@ -102,8 +102,14 @@ class Warehouse:
             self.write(spec, self.spark.createDataFrame([], spec.schema), "overwrite")
 
     # -- writes ----------------------------------------------------------
-    def write(self, spec: TableSpec | str, df: DataFrame, mode: str = "overwrite") -> None:
-        """Write ``df`` (already in the table's column order) with the table's layout."""
+    def write(self, spec: TableSpec | str, df: DataFrame, mode: str = "overwrite",
+              compact: bool = False) -> None:
+        """Write ``df`` (already in the table's column order) with the table's layout.
+
+        ``compact`` rebalances the rows first so AQE writes files of its advisory
+        size: meant for inputs read from very many small files (a catalog with
+        one file per song), which would otherwise give one tiny file per split.
+        """
         if isinstance(spec, str):
             spec = TABLES[spec]
         df = df.select(*[F.col(c).cast(f.dataType) for c, f in
@@ -115,6 +121,8 @@ class Warehouse:
             if spec.sort_by:
                 w = w.sortBy(spec.sort_by)
         else:
+            if compact:
+                df = df.hint("rebalance")
             if spec.sort_by:
                 df = df.sortWithinPartitions(spec.sort_by)
             w = df.write.format("parquet")
@@ -135,7 +143,7 @@ def load_staging(wh: Warehouse, log_uri: str, json_paths: list[str], song_uri: s
     If the event load fails, the exception propagates before the song load starts.
     """
     wh.write(STAGING_EVENTS, read_event_files(wh.spark, log_uri, json_paths), mode)
-    wh.write(STAGING_SONGS, read_song_files(wh.spark, song_uri), mode)
+    wh.write(STAGING_SONGS, read_song_files(wh.spark, song_uri), mode, compact=True)
     return wh.counts([STAGING_EVENTS.name, STAGING_SONGS.name])
 
 
