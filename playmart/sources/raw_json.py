@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.json import one_json_value, trimmed
 from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.json_files import top_level_key
@@ -46,21 +47,10 @@ _KIND_NAMES = [("STRING", "string"), ("BOOLEAN", "boolean"), ("OBJECT", "object"
                ("ARRAY", "array")]
 
 
-def trimmed(c: Column) -> Column:
-    """Text with leading and trailing white space (including CR) removed."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
-def _one_json_value(t: Column) -> Column:
-    wrapped = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
-    probe = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
-    return F.coalesce((wrapped == 1) & (probe == 2), F.lit(False))
-
-
 def parsed_object(text: Column) -> tuple[Column, Column]:
     """``(variant, is_object)`` for a text that should hold one JSON object."""
     t = trimmed(text)
-    v = F.when(_one_json_value(t), F.try_parse_json(t))
+    v = F.when(one_json_value(t), F.try_parse_json(t))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return v, is_obj
 

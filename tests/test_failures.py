@@ -109,3 +109,35 @@ def test_empty_inputs_give_empty_tables(spark):
     assert star.time(events).count() == 0
     assert star.songs(songs).count() == 0
     assert star.artists(songs).count() == 0
+
+
+def test_nested_json_paths_fill_columns(spark, tmp_path):
+    # Made-up records whose page and user id sit one level down, under "meta".
+    lines = [
+        '{"ts":1541807999999,"meta":{"page":"NextSong","user":{"id":7}},"song":"Alpha",'
+        '"artist":"Ada","sessionId":10,"level":"free","registration":1.5E12}',
+        '{"ts":1541808000000,"meta":{"page":"Home"},"sessionId":11,"level":"paid"}',
+    ]
+    nested = {"page": "$.meta.page", "userId": "$['meta']['user']['id']"}
+    paths = [nested.get(p[3:-2], p) for p in JSON_PATHS]
+    root = write_lines(tmp_path / "log" / "d" / "a.json", lines)
+    rows = sorted(read_event_files(spark, root, paths).collect(), key=lambda r: r["ts"])
+    assert [r["page"] for r in rows] == ["NextSong", "Home"]
+    assert [r["userId"] for r in rows] == ["7", None]
+    assert rows[0]["registration"] == 1500000000000 and rows[1]["song"] is None
+
+
+def test_nested_json_paths_fail_on_malformed_line(spark, tmp_path):
+    paths = [("$.meta.page" if p == "$['page']" else p) for p in JSON_PATHS]
+    root = write_lines(tmp_path / "log" / "d" / "a.json", ['{"ts":1,"meta":{"page":"Home"}}',
+                                                          '{"ts":2,"meta":'])
+    with pytest.raises(FAILS):
+        read_event_files(spark, root, paths).collect()
+
+
+def test_nested_json_paths_fail_on_two_records_in_one_line(spark, tmp_path):
+    paths = [("$.meta.page" if p == "$['page']" else p) for p in JSON_PATHS]
+    root = write_lines(tmp_path / "log" / "d" / "a.json",
+                       ['{"ts":1,"meta":{"page":"Home"}}{"ts":2,"meta":{"page":"Home"}}'])
+    with pytest.raises(FAILS):
+        read_event_files(spark, root, paths).collect()
