@@ -207,7 +207,9 @@ _DUCK_NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
 def _duck_fits(key: str, rule: str) -> str:
     ty = f"json_type(tj, '$.\"{key}\"')"
-    if rule == "text":
+    if rule == "string":
+        ok = f"{ty} IN ('VARCHAR', 'NULL')"
+    elif rule == "text":
         ok = f"{ty} IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
     elif rule == "number":
         ok = f"{ty} IN ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
@@ -255,3 +257,32 @@ SELECT COALESCE(s.key_name, e.key_name) AS key_name, e.key_name IS NOT NULL AS e
        COALESCE(s.lines, 0) AS lines, COALESCE(s.null_values, 0) AS null_values,
        COALESCE(s.non_null_types, '') AS non_null_types
 FROM s FULL JOIN e ON s.key_name = e.key_name"""
+
+
+def _duck_value(key: str, spark_type: str) -> str:
+    path = f"'$.\"{key}\"'"
+    if spark_type == "string":
+        return f"json_extract_string(tj, {path})"
+    if spark_type == "double":
+        return f"CAST(json_extract(tj, {path}) AS DOUBLE)"
+    if spark_type == "timestamp_ntz":
+        return f"epoch_ms(CAST(json_extract(tj, {path}) AS BIGINT))"
+    return f"CAST(CAST(json_extract(tj, {path}) AS DOUBLE) AS DECIMAL(18,0))"
+
+
+STAGE_LOG_LINES_WITH_QUARANTINE_SQL = _LOG_LINES_CLASSIFIED_SQL + "SELECT " + ", ".join(
+    f"{_duck_value(f.name, f.dataType.simpleString())} AS {f.name}"
+    for f in STAGING_EVENTS.schema.fields) + ", source_file, line_no FROM k WHERE good"
+
+_SONG_FILES_CLASSIFIED_SQL = (
+    "WITH l AS (SELECT path, trim(body, ' \t\n\r') AS t FROM song_files),\n"
+    "v AS (SELECT *, CASE WHEN json_valid(t) THEN t ELSE 'null' END AS tv FROM l),\n"
+    "c AS (SELECT *, json_type(tv) = 'OBJECT' AS obj FROM v),\n"
+    "j AS (SELECT *, CASE WHEN obj THEN tv ELSE '{}' END AS tj FROM c),\n"
+    "k AS (SELECT *, obj AND "
+    + " AND ".join(_duck_fits(k, r) for k, r in SONG_KEY_RULES.items())
+    + " AS good FROM j)\n")
+
+STAGE_SONG_FILES_WITH_QUARANTINE_SQL = _SONG_FILES_CLASSIFIED_SQL + "SELECT " + ", ".join(
+    f"{_duck_value(f.name, f.dataType.simpleString())} AS {f.name}"
+    for f in STAGING_SONGS.schema.fields) + ", path FROM k WHERE good"
