@@ -43,7 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             max_rounds: int = 30, tolerance: float = 1e-9) -> DataFrame:
+             max_rounds: int = 30, tolerance: float = 1e-6) -> DataFrame:
     """Weighted PageRank. ``vertices``: ``v``; ``edges``: ``src``, ``dst``, ``w`` (> 0).
 
     A vertex passes ``damping`` of its rank along its out-edges in proportion to

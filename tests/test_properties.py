@@ -79,3 +79,34 @@ def test_sample_is_reproducible_and_a_subset(spark, small_dir):
     b = activity.sample_plays(log, 0.3, seed=7)
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
     assert a.subtract(log.where(F.col("page") == "NextSong")).count() == 0
+
+
+def test_pagerank_equals_power_iteration(spark):
+    import numpy as np
+    from playmart.operators.graph import pagerank
+    # A small made-up weighted graph; vertex 4 has no out-edges.
+    edges = [(0, 1, 2.0), (1, 2, 1.0), (2, 0, 1.0), (2, 3, 3.0), (3, 0, 1.0), (1, 4, 1.0)]
+    n, d = 5, 0.85
+    m = np.zeros((n, n))
+    for s, t, w in edges:
+        m[t, s] += w
+    out = m.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(200):
+        dangling = r[out == 0].sum()
+        flow = m[:, out > 0] @ (r[out > 0] / out[out > 0])
+        r = (1 - d) / n + d * dangling / n + d * flow
+    got = pagerank(spark.createDataFrame([(i,) for i in range(n)], "v long"),
+                   spark.createDataFrame(edges, "src long, dst long, w double"),
+                   damping=d, max_rounds=100, tolerance=1e-11)
+    ranks = {row["v"]: row["rank"] for row in got.collect()}
+    assert max(abs(ranks[i] - r[i]) for i in range(n)) < 1e-8
+    assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def test_connected_components_label_with_least_member(spark):
+    from playmart.operators.graph import connected_components
+    vertices = spark.createDataFrame([(v,) for v in "abcdefg"], "v string")
+    edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("f", "e"), ("b", "d")], "a string, b string")
+    got = {r["v"]: r["component"] for r in connected_components(vertices, edges).collect()}
+    assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e", "g": "g"}
