@@ -44,3 +44,13 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
                reports.plays_by_artist(star.songplay_rows(events, songs), star.artists(songs))):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_time_range_filter_reaches_the_stored_fact(spark, small_dir, tmp_path):
+    events, songs = staged_inputs(spark, small_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="plans_range")
+    wh.write("songplays", star.songplays(events, songs))
+    ranged = reports.songplays_in_range(wh.table("songplays"), "2018-11-15 00:00:00",
+                                        "2018-12-01 00:00:00")
+    plan = plan_of(ranged)
+    assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
