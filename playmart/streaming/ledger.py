@@ -7,9 +7,9 @@ first attempt wrote instead of adding to it. Readers take all batches, or
 those before a given id.
 
 The event-time high-water mark is kept the same way: each batch records the
-greatest event time it saw, and batch ``n`` uses the maximum over batches
-``< n`` — the greatest event time of all earlier input, exactly, whatever
-replays happened.
+greatest event time seen up to and including it, and batch ``n`` reads the mark
+of batch ``n - 1`` — the greatest event time of all earlier input, exactly,
+whatever replays happened.
 """
 
 from __future__ import annotations
@@ -49,10 +49,28 @@ class BatchLedger:
             return None
         return df.where(F.col("batch_id") == last).drop("batch_id")
 
-    def record_high_water(self, batch_id: int, batch: DataFrame, ts: str) -> None:
-        self.write("high_water", batch_id, batch.agg(F.max(ts).alias("max_ts")))
+    def record_high_water(self, batch_id: int, batch: DataFrame, ts: str,
+                          previous=None) -> None:
+        """Record the greatest event time up to and including this batch, given
+        ``previous``, the mark before it."""
+        mark = batch.agg(F.max(ts).alias("max_ts"))
+        if previous is not None:
+            mark = mark.select(F.greatest(F.col("max_ts"), F.lit(previous)).alias("max_ts"))
+        self.write("high_water", batch_id, mark.select(F.col("max_ts").cast("bigint")))
 
     def high_water_before(self, batch_id: int):
-        """Greatest event time of all batches before ``batch_id`` (None for the first)."""
+        """Greatest event time of all batches before ``batch_id`` (None for the first).
+
+        Marks are cumulative, so the previous batch's mark is enough; all earlier
+        marks are read only when that one is missing (the first batch).
+        """
+        last = f"{self.path('high_water')}/batch_id={batch_id - 1}"
+        try:
+            row = self.spark.read.schema("max_ts bigint").parquet(last).first()
+            if row is not None:
+                return row[0]
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
         df = self.read("high_water", before=batch_id)
         return None if df is None else df.agg(F.max("max_ts")).first()[0]
