@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the least vertex id of its connected component.
 
     ``vertices``: column ``v``; ``edges``: columns ``a``, ``b`` (undirected).
     Each round takes the least label among a vertex and its neighbours, then
     jumps each label to its own label's label, which roughly halves the
-    distance labels still have to travel. Returns ``v``, ``component``.
+    distance labels still have to travel; rounds go on until no label changes.
+    Returns ``v``, ``component``.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
                                                            F.col("a").alias("b")))
     both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = both.join(labels, both["a"] == labels["v"]).select(
             F.col("b").alias("v"), F.col("label"))
         stepped = (labels.unionByName(offered).groupBy("v")
@@ -37,8 +39,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).count())
         labels = jumped
-        if changed == 0:
-            break
     return labels.select("v", F.col("label").alias("component"))
 
 
