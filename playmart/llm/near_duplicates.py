@@ -6,7 +6,7 @@
    register by register, and two registers agree about as often as the sets overlap.
 2. Documents with the same set are one class, named by its smallest id.
 3. Classes that agree on all registers of a band are candidates. Each is compared with the
-   smallest class of its band first. Once the links found so far are joined into
+   class in the middle of its band first. Once the links found so far are joined into
    components, only classes of one band that still lie in different components are
    compared with each other, so a large group of near copies costs a comparison or two
    for each member, and no pair that could join two components is left out.
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.words import NOT_SPACE, Words, fits, join_hashes, mix, slices, window_hashes
@@ -35,6 +35,8 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 # The estimate's standard error at 0.8 is 0.035; pairs four times that below the threshold are dropped.
 MARGIN = 0.14
+# A register is stored as its place and value in one number, so equal numbers are equal registers.
+_PLACE = (np.arange(REGISTERS, dtype=np.int32) << 16)[None, :]
 
 _factor = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _shift = mix(_factor)
@@ -117,7 +119,8 @@ def _describe(size: int):
                     "doc_id": part.column("doc_id"), "n": pa.array(n.astype(np.int64)),
                     "set_1": pa.array(np.ascontiguousarray(same[:, 0]).view(np.int64)),
                     "set_2": pa.array(np.ascontiguousarray(same[:, 1]).view(np.int64)),
-                    "sketch": pa.array([x.tobytes() for x in sketches], pa.binary()),
+                    "sketch": pa.ListArray.from_arrays(np.arange(0, sketches.size + 1, REGISTERS, dtype=np.int32),
+                                                       pa.array((sketches + _PLACE).ravel())),
                     "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel()))})
 
     return describe
@@ -128,17 +131,18 @@ def _full_sets(size: int):
         for batch in batches:
             for part in slices(batch):
                 shingles, bounds = shingle_sets(part.column("text"), size)
-                yield pa.record_batch({"rep": part.column("rep"), "members": pa.array(
-                    [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())})
+                yield pa.record_batch({"rep": part.column("rep"), "members": pa.ListArray.from_arrays(
+                    bounds.astype(np.int32), pa.array(shingles.view(np.int64)))})
 
     return sets
 
 
 def _drop_unlikely(threshold: float):
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                a, b = (batch.column(c).flatten().to_numpy().reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
                 j = likely_similarity(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
                 yield batch.select(["a", "b"]).filter(pa.array(j >= threshold - MARGIN))
 
@@ -150,7 +154,7 @@ def _check(percent: int):
         for batch in batches:
             good = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -172,6 +176,32 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
         _check(percent), "a bigint, b bigint").distinct().checkpoint()
 
 
+def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of one band and different components that may still be similar enough.
+
+    Two sets have at most as much in common as either shares with any other set around the
+    same middle. Members of a family that differ from all others by edits of their own fail
+    that bound one by one, so they are gone before any are paired.
+    """
+    family = ["first", "rep"]
+    shingles = placed.select(*family).distinct().join(sets, "rep").select(*family, F.explode("members").alias("s"))
+    common = shingles.groupBy("first", "s").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    shares = shingles.join(common.select("first", "s"), ["first", "s"]).groupBy(*family).agg(F.count("s").alias("most"))
+
+    def enough(most: Column, n: Column, other: Column) -> Column:
+        return (100 + percent) * most >= percent * (n + other)
+
+    least = placed.groupBy("band").agg(F.min("n").alias("least"))
+    smallest = F.greatest("least", F.floor(F.col("n") * percent / 100))
+    able = placed.join(shares, family).join(least, "band").where(enough(F.col("most"), F.col("n"), smallest))
+    a, b = able.alias("a"), able.alias("b")
+    fit = (F.col("a.component") < F.col("b.component")) & (
+        100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & enough(
+        F.least("a.most", "b.most"), F.col("a.n"), F.col("b.n"))
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & fit).select(
+        F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -184,32 +214,35 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     described = rows.mapInArrow(_describe(shingle_words),
-                                "doc_id bigint, n bigint, set_1 bigint, set_2 bigint, sketch binary, bands array<bigint>").checkpoint()
+                                "doc_id bigint, n bigint, set_1 bigint, set_2 bigint, sketch array<int>, bands array<bigint>").checkpoint()
     linkable = described.where("doc_id is not null and n > 0")
     same = linkable.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("rep"))
     members = linkable.join(same, ["set_1", "set_2"]).select("doc_id", "rep", "n", "sketch", "bands")
     classes = members.where("doc_id = rep").drop("doc_id").dropDuplicates(["rep", "n"])
 
     banded = classes.select("rep", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
-    near = banded.join(shared.select("band", "first"), "band").checkpoint()
+    shared = banded.groupBy("band").agg(F.count("rep").alias("many"), F.min("rep").alias("low"),
+                                        F.max("rep").alias("high")).where("low < high")
+    near = banded.join(shared.select("band", "many"), "band").checkpoint()
+    # A class that shares its bands with many others lies in their middle, so most link to it.
+    middle = near.groupBy("rep").agg(F.sum("many").alias("near"))
+    first = near.join(middle, "rep").groupBy("band").agg(F.max(F.struct("near", -F.col("rep"))).alias("top")).select(
+        "band", (-F.col("top.col2")).alias("first"))
+    near = near.drop("many").join(first, "band").checkpoint()
     candidates = near.select("rep").distinct()
     classes = classes.join(candidates, "rep", "left_semi").select("rep", "n", "sketch").checkpoint()
     sets = rows.withColumnRenamed("doc_id", "rep").join(candidates, "rep", "left_semi").mapInArrow(
-        _full_sets(shingle_words), "rep bigint, members binary").checkpoint()
+        _full_sets(shingle_words), "rep bigint, members array<bigint>").checkpoint()
 
-    first = near.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
-    links = _links(first, classes, sets, percent)
+    spokes = near.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
+    links = _links(spokes, classes, sets, percent)
     vertices = candidates.select(F.col("rep").alias("v"))
     groups = connected_components(vertices, links)
 
     placed = near.join(groups, near["rep"] == groups["v"]).select("band", "rep", "n", "component", "first")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(open_bands.select("band"), "band", "left_semi").where("rep <> first").drop("first")
-    a, b = placed.alias("a"), placed.alias("b")
-    apart = (F.col("a.component") < F.col("b.component")) & (
-        100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & apart).select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
+    placed = placed.join(open_bands.select("band"), "band", "left_semi").where("rep <> first").checkpoint()
+    rest = _open_pairs(placed, sets, percent)
     more = _links(rest, classes, sets, percent)
     merged = connected_components(groups.select(F.col("component").alias("v")).distinct(), _between(more, groups))
 
