@@ -41,7 +41,7 @@ def _short_windows(window: int):
     return find
 
 
-def _flat(column: pa.Array) -> np.ndarray:
+def flat_marks(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
@@ -54,7 +54,7 @@ def _full_windows(window: int):
                 words = Words.of(part.column("text"))
                 h, valid = words.hashes(), fits(words.bounds, window)
                 least, _ = anchors(window_hashes(h, half), valid, window - half + 1)
-                at = np.flatnonzero(valid & np.isin(least, _flat(part.column("marks"))))
+                at = np.flatnonzero(valid & np.isin(least, flat_marks(part.column("marks"))))
                 yield keyed_rows(window_hashes(h, window)[at], part.column("id").to_numpy()[words.row[at]], "later")
 
     return find
@@ -77,7 +77,7 @@ def _remove(window: int):
                 own = np.repeat(row, marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
                 full = window_hashes(words.hashes(), window)
                 keys = mix(full ^ mix(words.row[:len(full)].astype(np.uint64) + np.uint64(1)))
-                found = np.isin(keys, mix(_flat(marks) ^ mix(own + np.uint64(1)))) & fits(words.bounds, window)
+                found = np.isin(keys, mix(flat_marks(marks) ^ mix(own + np.uint64(1)))) & fits(words.bounds, window)
                 gone = covered(np.flatnonzero(found), window, len(words.start))
                 data, texts = words.data.tobytes(), []
                 for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
@@ -105,14 +105,14 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     short = texts.mapInArrow(_short_windows(window), _ROWS)
     repeated = short.select("*", F.min("id").over(group).alias("low"), F.max("id").over(group).alias("high")).where(
         "salt <> 0 or low < high")
-    full = texts.join(_marks(repeated), "id", "left").where("marks is not null").mapInArrow(_full_windows(window), _ROWS)
+    full = texts.join(marks_of(repeated), "id", "left").where("marks is not null").mapInArrow(_full_windows(window), _ROWS)
     later = full.select("*", F.min("id").over(group).alias("low")).where("salt <> 0 or low < id")
-    out = texts.join(_marks(later), "id", "left").mapInArrow(
+    out = texts.join(marks_of(later), "id", "left").mapInArrow(
         _remove(window), "id bigint, n_words bigint, n_removed bigint, kept binary")
     return out.select(F.nullif("id", F.lit(_LAST)).alias("doc_id"), "n_words", "n_removed", "kept")
 
 
-def _marks(rows: DataFrame) -> DataFrame:
+def marks_of(rows: DataFrame) -> DataFrame:
     """The keys of each id as one array, which is no longer than the document."""
     return rows.groupBy("id").agg(F.collect_set(F.col("key").bitwiseXOR(F.col("salt"))).alias("marks"))
 
