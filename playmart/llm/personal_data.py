@@ -66,16 +66,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     trusted words). A null or empty text has none; equal rows give equal results."""
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", base_spans(text).alias("base"), matches(text, CANDIDATE, 0).alias("maybe")).checkpoint()
+    rows = docs.select("doc_id", base_spans(text).alias("base"), matches(text, CANDIDATE, -1).alias("maybe")).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # fixed, as the rows are stored
-    each = rows.select("row", "base", F.explode("maybe").alias("s")).select(
+    each = rows.select("row", F.explode(F.concat("base", apart(F.col("maybe"), F.col("base")))).alias("s")).select(
         "row", "s", F.regexp_replace(F.lower("s.before"), r"[^\p{L}]", "").alias("word"), F.col("s.value").alias("value"),
-        F.get(F.filter("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"])), F.lit(0))["kind"].alias("kind"))
+        F.when(F.col("s.kind") >= 0, F.col("s.kind")).alias("kind"))
     each = each.where("word <> ''").checkpoint()
     found = each.where("kind is null").drop("kind").join(trusted_words(each), "word").groupBy("row").agg(F.collect_list(F.struct(
         F.col("kind"), F.col("s.start").alias("start"), F.col("s.end").alias("end"), "value", F.col("s.before").alias("before"))).alias("added"))
     return rows.join(found, "row", "left").select(
-        "doc_id", "base", apart(F.coalesce(F.col("added").cast(SPAN), F.array().cast(SPAN)), F.col("base")).alias("added"))
+        "doc_id", "base", F.coalesce(F.col("added").cast(SPAN), F.array().cast(SPAN)).alias("added"))
 
 
 def found_personal_data(docs: DataFrame) -> DataFrame:
