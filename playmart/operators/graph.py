@@ -43,13 +43,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             max_rounds: int = 30, tolerance: float = 1e-6) -> DataFrame:
+             tolerance: float = 5e-4) -> DataFrame:
     """Weighted PageRank. ``vertices``: ``v``; ``edges``: ``src``, ``dst``, ``w`` (> 0).
 
     A vertex passes ``damping`` of its rank along its out-edges in proportion to
     their weights; rank held by vertices without out-edges is spread evenly, as
-    is the ``1 - damping`` share. Ranks sum to 1. Stops when the total change
-    in a round is below ``tolerance``. Returns ``v``, ``rank``.
+    is the ``1 - damping`` share. Ranks sum to 1. Stops when no rank changes by more
+    than ``tolerance`` of itself in a round; what is left then shrinks by ``damping`` a
+    round, so ranks end about ``tolerance / (1 - damping)`` from the fixed point.
+    Returns ``v``, ``rank``.
     """
     n = vertices.count()
     if n == 0:
@@ -60,7 +62,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
               .checkpoint(eager=True))
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
     ranks = vertices.select("v", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    delta = 1.0
+    while delta > tolerance:
         dangling = (ranks.join(has_out, "v", "left").where(F.col("has_out").isNull())
                     .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
         base = (1.0 - damping) / n + damping * dangling / n
@@ -72,8 +75,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                        .alias("rank"))
                .checkpoint(eager=True))
         delta = (new.join(ranks.withColumnRenamed("rank", "old"), "v")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         ranks = new
-        if delta is not None and delta < tolerance:
-            break
     return ranks

@@ -62,7 +62,9 @@ def repeated_keys(df: DataFrame, key: str, table: str) -> DataFrame:
 
 def _render(c, dtype: str):
     if dtype.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS")
+        # Text of a zone-less timestamp doesn't pass through the session's zone.
+        text = c.cast("timestamp_ntz").cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
     return c.cast("string")
 
 

@@ -348,10 +348,11 @@ def approx_play_length_quantiles(log: DataFrame, accuracy: int = 20000) -> DataF
 def sample_plays(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each play kept independently with probability ``fraction`` (Bernoulli sample).
 
-    The per-partition generators are seeded from ``seed``, so the same input
-    files and seed give the same rows.
+    ``log`` is read from Parquet files. A record's file and place in it, hashed with
+    ``seed``, decide, so the same files and seed give the same rows however they are split.
     """
-    return log.where(_play()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
+    return log.where(_play() & (F.pmod(place, F.lit(1 << 30)) < fraction * (1 << 30)))
 
 
 # -- Reference SQL (DuckDB dialect) over the view log_events ---------------------

@@ -108,11 +108,26 @@ def with_good_flag(df: DataFrame, rules: dict[str, str]) -> DataFrame:
     return probed.select(*df.columns, good.alias("good"))
 
 
-def _typed(v: Column, path: str, dtype) -> Column:
+def _read_type(dtype, rule: str | None) -> str:
+    """What a value is read as before it becomes ``dtype``: whole numbers stay whole, even as text."""
     name = dtype.simpleString()
     if name == "timestamp_ntz":
-        return epoch_ms_to_timestamp(F.variant_get(v, path, "decimal(18,0)"))
-    return F.variant_get(v, path, name)
+        return "decimal(18,0)"
+    return "decimal(38,0)" if name == "string" and rule == "integral" else name
+
+
+def _typed(v: Column, path: str, dtype, rule: str | None = None) -> Column:
+    value = F.variant_get(v, path, _read_type(dtype, rule))
+    return epoch_ms_to_timestamp(value) if dtype.simpleString() == "timestamp_ntz" else value.cast(dtype)
+
+
+def _in_range(v: Column, path: str, dtype, rule: str | None) -> Column:
+    """Whether the value is absent or null, or can be stored as ``dtype``."""
+    read = _read_type(dtype, rule)
+    if read == "string":
+        return F.lit(True)
+    given = F.coalesce(~F.is_variant_null(F.try_variant_get(v, path, "variant")), F.lit(False))
+    return ~given | F.try_variant_get(v, path, read).isNotNull()
 
 
 # -- activity-log lines ---------------------------------------------------------
@@ -125,13 +140,16 @@ def classify_log_lines(lines: DataFrame, json_paths: list[str]) -> DataFrame:
     parsed = lines.select(
         "source_file", "line_no", "line", v.alias("v"), is_obj.alias("o"),
         (trimmed(F.col("line")) == "").alias("empty"))
-    return with_good_flag(parsed, rules).drop("o")
+    fits = [_in_range(F.col("v"), p.strip(), f.dataType, rules[k])
+            for p, k, f in zip(json_paths, keys, STAGING_EVENTS.schema.fields)]
+    return with_good_flag(parsed, rules).drop("o").withColumn(
+        "good", F.col("good") & reduce(lambda a, b: a & b, fits))
 
 
 def staged_from_lines(classified: DataFrame, json_paths: list[str]) -> DataFrame:
     """Good lines → staging_events columns (n-th column from the n-th path) + file, line."""
     good = classified.where(F.col("good"))
-    cols = [_typed(F.col("v"), p.strip(), f.dataType).alias(f.name)
+    cols = [_typed(F.col("v"), p.strip(), f.dataType, LOG_KEY_RULES.get(top_level_key(p) or p)).alias(f.name)
             for p, f in zip(json_paths, STAGING_EVENTS.schema.fields)]
     return good.select(*cols, "source_file", "line_no")
 
@@ -187,11 +205,14 @@ def classify_song_files(files: DataFrame) -> DataFrame:
     """``files`` (path, body) plus ``v`` and ``good``."""
     v, is_obj = parsed_object(F.col("body"))
     parsed = files.select("path", "body", v.alias("v"), is_obj.alias("o"))
-    return with_good_flag(parsed, SONG_KEY_RULES).drop("o")
+    fits = [_in_range(F.col("v"), _path(f.name), f.dataType, SONG_KEY_RULES.get(f.name))
+            for f in STAGING_SONGS.schema.fields]
+    return with_good_flag(parsed, SONG_KEY_RULES).drop("o").withColumn(
+        "good", F.col("good") & reduce(lambda a, b: a & b, fits))
 
 
 def staged_from_song_files(classified: DataFrame) -> DataFrame:
-    cols = [_typed(F.col("v"), _path(f.name), f.dataType).alias(f.name)
+    cols = [_typed(F.col("v"), _path(f.name), f.dataType, SONG_KEY_RULES.get(f.name)).alias(f.name)
             for f in STAGING_SONGS.schema.fields]
     return classified.where(F.col("good")).select(*cols, "path")
 

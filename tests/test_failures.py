@@ -141,3 +141,43 @@ def test_nested_json_paths_fail_on_two_records_in_one_line(spark, tmp_path):
                        ['{"ts":1,"meta":{"page":"Home"}}{"ts":2,"meta":{"page":"Home"}}'])
     with pytest.raises(FAILS):
         read_event_files(spark, root, paths).collect()
+
+
+def _event_line(**values):
+    """A made-up log line with all keys, null unless given."""
+    import json
+    from playmart.schemas import STAGING_EVENTS
+    return json.dumps({c: values.get(c) for c in STAGING_EVENTS.columns})
+
+
+def test_two_records_on_a_line_or_in_a_file_fail_the_load(spark, tmp_path):
+    from playmart.schemas import STAGING_EVENTS
+    from playmart.sources.json_files import read_event_files, read_song_files
+    paths = [f"$['{c}']" for c in STAGING_EVENTS.columns]
+    line = _event_line(ts=1541030400000, page="Home")
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.json").write_text(line + "\n\n" + line)
+    assert read_event_files(spark, str(tmp_path / "good"), paths).count() == 2
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "a.json").write_text(line + line)
+    with pytest.raises(Exception, match="malformed JSON record"):
+        read_event_files(spark, str(tmp_path / "bad"), paths).collect()
+    (tmp_path / "songs").mkdir()
+    (tmp_path / "songs" / "a.json").write_text('{"song_id": "SO1"}\n{"song_id": "SO2"}')
+    with pytest.raises(Exception, match="malformed JSON record"):
+        read_song_files(spark, str(tmp_path / "songs")).collect()
+
+
+def test_numbers_out_of_range_are_set_aside_and_whole_ones_stay_whole(spark):
+    from playmart.schemas import STAGING_EVENTS
+    from playmart.sources import raw_json
+    paths = [f"$['{c}']" for c in STAGING_EVENTS.columns]
+    start = '{"itemInSession": 3e0, "status": '
+    lines = spark.createDataFrame([("f", 1, start + "200}"), ("f", 2, start + "10000000000000000000000}"), ("f", 3, start + "3.0}")],
+                                  "source_file string, line_no long, line string")
+    found = raw_json.classify_log_lines(lines, paths)
+    staged = raw_json.staged_from_lines(found, paths).collect()
+    bad = raw_json.quarantined_lines(found).collect()
+    assert sorted(r.line_no for r in [*staged, *bad]) == [1, 2, 3]
+    assert 2 in [r.line_no for r in bad]
+    assert all(str(r.asDict()[c]) == "3" for r in staged for c in staged[0].asDict() if c.lower() == "iteminsession")

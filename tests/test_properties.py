@@ -98,7 +98,7 @@ def test_pagerank_equals_power_iteration(spark):
         r = (1 - d) / n + d * dangling / n + d * flow
     got = pagerank(spark.createDataFrame([(i,) for i in range(n)], "v long"),
                    spark.createDataFrame(edges, "src long, dst long, w double"),
-                   damping=d, max_rounds=100, tolerance=1e-11)
+                   damping=d, tolerance=1e-11)
     ranks = {row["v"]: row["rank"] for row in got.collect()}
     assert max(abs(ranks[i] - r[i]) for i in range(n)) < 1e-8
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
