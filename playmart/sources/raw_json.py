@@ -126,8 +126,8 @@ def _in_range(v: Column, path: str, dtype, rule: str | None) -> Column:
     read = _read_type(dtype, rule)
     if read == "string":
         return F.lit(True)
-    given = F.coalesce(~F.is_variant_null(F.try_variant_get(v, path, "variant")), F.lit(False))
-    return ~given | F.try_variant_get(v, path, read).isNotNull()
+    member = F.try_variant_get(v, path, "variant")
+    return member.isNull() | F.is_variant_null(member) | F.try_variant_get(v, path, read).isNotNull()
 
 
 # -- activity-log lines ---------------------------------------------------------
