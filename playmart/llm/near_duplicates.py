@@ -6,12 +6,13 @@
    register by register, and two registers agree about as often as the sets overlap.
 2. Documents with the same set are one class, named by its smallest id.
 3. Classes that agree on all registers of a band are candidates. Each is compared with the
-   class in the middle of its band first. Once the links found so far are joined into
-   components, only classes of one band that still lie in different components are
-   compared with each other, so a large group of near copies costs a comparison or two
-   for each member, and no pair that could join two components is left out.
-4. A comparison estimates the overlap from both sketches by maximum likelihood, drops what
-   is clearly too low, and checks the rest on the full sets.
+   class in the middle of its band first: the overlap is estimated from both sketches by
+   maximum likelihood, and what isn't clearly too low is checked on the full sets.
+4. The links found so far are joined into components. Classes around one middle are a family.
+   Those not linked to their middle are compared with the rest of the family on their full
+   sets, some hundred at a time: near copies that each have edits of their own can be alike
+   without being like the middle, and sketches are too coarse to tell. So most members of a
+   large family cost a comparison or two, and no pair that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 # The estimate's standard error at 0.8 is 0.035; pairs four times that below the threshold are dropped.
 MARGIN = 0.14
+# Members and shingles that are compared at once, and shingles that are counted at once.
+BLOCK_MEMBERS, BLOCK_SHINGLES, STRIP = 512, 1 << 20, 4096
 # A register is stored as its place and value in one number, so equal numbers are equal registers.
 _PLACE = (np.arange(REGISTERS, dtype=np.int32) << 16)[None, :]
 
@@ -176,30 +179,65 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
         _check(percent), "a bigint, b bigint").distinct().checkpoint()
 
 
-def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of one band and different components that may still be similar enough.
-
-    Two sets have at most as much in common as either shares with any other set around the
-    same middle. Members of a family that differ from all others by edits of their own fail
-    that bound one by one, so they are gone before any are paired.
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``sets`` share, as a matrix."""
+    n = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = np.repeat(np.arange(len(sets)), n)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    np.fill_diagonal(common, n)
+    for first in range(0, int(shared.sum()), STRIP):
+        at = slice(*np.searchsorted(column, [first, first + STRIP]))
+        holds = np.zeros((len(sets), STRIP), dtype=np.float32)
+        holds[row[at], column[at] - first] = 1
+        both = (holds @ holds.T).astype(np.int64)
+        np.fill_diagonal(both, 0)
+        common += both
+    return common
+
+
+def _join_members(percent: int):
+    def join(block: pa.Table) -> pa.Table:
+        """Links between components that have similar enough members in ``block``, no more than there are components."""
+        names, own = np.unique(block.column("component").to_numpy(), return_inverse=True)
+        common = _common([x.values.to_numpy() for x in block.column("members")])
+        n = np.diag(common)
+        a, b = np.nonzero(100 * common >= percent * (n[:, None] + n[None, :] - common))
+        a, b = own[a], own[b]
+        least, before = np.arange(len(names)), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            np.minimum.at(least, a, before[b])
+            least = least[least]
+        moved = least != np.arange(len(names))
+        return pa.table({"a": pa.array(names[moved], pa.int64()), "b": pa.array(names[least[moved]], pa.int64())})
+
+    return join
+
+
+def _blocks(family: DataFrame) -> DataFrame:
+    """Deal each family's members to pairs of blocks, so that any two to compare meet in one.
+
+    ``family``: ``first``, ``rep``, ``n``, ``component`` and ``main`` (whether the member already is in the
+    component of ``first``). Members in it needn't meet each other. A block holds about
+    ``BLOCK_MEMBERS`` members or ``BLOCK_SHINGLES`` shingles, whichever is less.
     """
-    family = ["first", "rep"]
-    shingles = placed.select(*family).distinct().join(sets, "rep").select(*family, F.explode("members").alias("s"))
-    common = shingles.groupBy("first", "s").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    shares = shingles.join(common.select("first", "s"), ["first", "s"]).groupBy(*family).agg(F.count("s").alias("most"))
 
-    def enough(most: Column, n: Column, other: Column) -> Column:
-        return (100 + percent) * most >= percent * (n + other)
+    def needed(which: Column) -> Column:
+        return F.greatest(F.ceil(F.count(F.when(which, 1)) / BLOCK_MEMBERS), F.ceil(F.sum(F.when(which, F.col("n")).otherwise(0)) / BLOCK_SHINGLES))
 
-    least = placed.groupBy("band").agg(F.min("n").alias("least"))
-    smallest = F.greatest("least", F.floor(F.col("n") * percent / 100))
-    able = placed.join(shares, family).join(least, "band").where(enough(F.col("most"), F.col("n"), smallest))
-    a, b = able.alias("a"), able.alias("b")
-    fit = (F.col("a.component") < F.col("b.component")) & (
-        100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & enough(
-        F.least("a.most", "b.most"), F.col("a.n"), F.col("b.n"))
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & fit).select(
-        F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
+    sizes = family.groupBy("first").agg(needed(F.lit(True)).alias("all"), needed(~F.col("main")).alias("rest"),
+                                        needed(F.col("main")).alias("linked")).where("rest > 0")
+    one = F.col("all") == 1
+    place = F.xxhash64("rep")
+    apart = F.col("main") & ~one
+    block = F.when(one, 0).when(apart, F.col("rest") + F.pmod(place, "linked")).otherwise(F.pmod(place, "rest"))
+    last = F.when(one, 0).when(apart, F.col("rest") - 1).otherwise(F.col("rest") + F.col("linked") - 1)
+    return family.join(sizes, "first").select("first", "rep", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("other")).select(
+        "first", "rep", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -239,12 +277,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     vertices = candidates.select(F.col("rep").alias("v"))
     groups = connected_components(vertices, links)
 
-    placed = near.join(groups, near["rep"] == groups["v"]).select("band", "rep", "n", "component", "first")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(open_bands.select("band"), "band", "left_semi").where("rep <> first").checkpoint()
-    rest = _open_pairs(placed, sets, percent)
-    more = _links(rest, classes, sets, percent)
-    merged = connected_components(groups.select(F.col("component").alias("v")).distinct(), _between(more, groups))
+    placed = near.where("rep <> first").select("first", "rep", "n").distinct().join(groups.withColumnRenamed("v", "rep"), "rep")
+    main = groups.select(F.col("v").alias("first"), F.col("component").alias("main"))
+    family = placed.join(main, "first").withColumn("main", F.col("component") == F.col("main")).checkpoint()
+    rest = _blocks(family).join(sets, "rep").select("first", "low", "high", "component", "members")
+    more = rest.groupBy("first", "low", "high").applyInArrow(_join_members(percent), "a bigint, b bigint").distinct().checkpoint()
+    merged = connected_components(groups.select(F.col("component").alias("v")).distinct(), more)
 
     final = (groups.join(merged.select(F.col("v").alias("component"), F.col("component").alias("whole")), "component")
              .select(F.col("v").alias("rep"), "whole"))
@@ -256,15 +294,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """``links`` of documents as links of their groups."""
-
-    def of(x: str) -> DataFrame:
-        return groups.select(F.col("v").alias(x), F.col("component").alias(f"group_{x}"))
-
-    return links.join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-
-
 def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and which one of each to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2)
