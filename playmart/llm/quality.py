@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.repeats import SLOTS, for_every_slot
 from playmart.session import checkpoint_dir
 from playmart.sources.tables import read_table
 
@@ -143,22 +144,24 @@ def _medians(rows: DataFrame, floors: list[float]) -> DataFrame:
 def outlier_distances(stats: DataFrame) -> DataFrame:
     """Add ``distance``, null for documents in groups too small to be judged.
 
-    Groups are languages within sources; small ones are joined by language.
+    Groups are languages within sources; small ones are joined by language. A group's
+    rows are dealt to slots, so that one which holds most documents is spread over tasks.
     """
     floors = list(LEAST_SPREAD.values())
     names = [c for c in stats.columns]
     by_source, by_lang = F.xxhash64("lang", "source"), F.xxhash64("lang")
-    rows = stats.withColumn("v", F.array(*_vector())).withColumn("cell", by_source)
+    rows = stats.withColumn("v", F.array(*_vector())).withColumn("cell", by_source).withColumn(
+        "slot", F.pmod(F.monotonically_increasing_id(), F.lit(SLOTS)).cast("int"))
     large = rows.groupBy("cell").count().where(F.col("count") >= LEAST_DOCUMENTS).select("cell", F.lit(True).alias("large"))
-    rows = rows.join(large, "cell", "left").withColumn("cell", F.when(F.col("large"), F.col("cell")).otherwise(by_lang))
+    rows = rows.join(for_every_slot(large), ["cell", "slot"], "left").withColumn("cell", F.when(F.col("large"), F.col("cell")).otherwise(by_lang))
     rows = rows.drop("large").checkpoint()
     guess = _medians(rows, floors).checkpoint()
     for _ in range(STEPS):
-        near = rows.join(guess, "cell").select("cell", "v", _distance(len(floors)).alias("distance"))
+        near = rows.join(for_every_slot(guess), ["cell", "slot"]).select("cell", "slot", "v", _distance(len(floors)).alias("distance"))
         limit = near.groupBy("cell").agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit"))
-        guess = _estimates(near.join(limit, "cell").where("distance <= limit"), floors, CONSISTENCY).checkpoint()
+        guess = _estimates(near.join(for_every_slot(limit), ["cell", "slot"]).where("distance <= limit"), floors, CONSISTENCY).checkpoint()
     enough = rows.groupBy("cell").count().where(F.col("count") >= LEAST_DOCUMENTS).select("cell")
-    return (rows.join(guess.join(enough, "cell"), "cell", "left")
+    return (rows.join(for_every_slot(guess.join(enough, "cell")), ["cell", "slot"], "left")
             .select(*names, _distance(len(floors)).alias("distance")))
 
 

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.llm.words import mix
 
+# Parts that the rows of one key are dealt to where they meet a table with a row per key.
+SLOTS = 64
+
+
+def for_every_slot(keyed: DataFrame) -> DataFrame:
+    """Copy each row of ``keyed`` (one row per key) to all slots, to join rows by key and ``slot``."""
+    return keyed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+
 
 def keyed_rows(keys: np.ndarray, ids: np.ndarray, settled: str) -> pa.RecordBatch:
     """Distinct (key, id) pairs as rows ``key``, ``id``, ``salt``.
