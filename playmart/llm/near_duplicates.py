@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.repeats import SLOTS
 from playmart.llm.words import NOT_SPACE, Words, fits, join_hashes, mix, slices, window_hashes
 from playmart.operators.graph import connected_components
 from playmart.session import checkpoint_dir
@@ -253,9 +254,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows = docs.select("doc_id", "text")
     described = rows.mapInArrow(_describe(shingle_words),
                                 "doc_id bigint, n bigint, set_1 bigint, set_2 bigint, sketch array<int>, bands array<bigint>").checkpoint()
-    linkable = described.where("doc_id is not null and n > 0")
-    same = linkable.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("rep"))
-    members = linkable.join(same, ["set_1", "set_2"]).select("doc_id", "rep", "n", "sketch", "bands")
+    linkable = described.where("doc_id is not null and n > 0").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)))
+    # Thousands of copies of one text meet its smallest id in several tasks.
+    parts = linkable.groupBy("set_1", "set_2", "slot").agg(F.min("doc_id").alias("least"))
+    same = parts.groupBy("set_1", "set_2").agg(F.min("least").alias("rep"))
+    spread = parts.join(same, ["set_1", "set_2"]).drop("least")
+    members = linkable.join(spread, ["set_1", "set_2", "slot"]).select("doc_id", "rep", "n", "sketch", "bands")
     classes = members.where("doc_id = rep").drop("doc_id").dropDuplicates(["rep", "n"])
 
     banded = classes.select("rep", "n", F.explode("bands").alias("band"))
