@@ -228,16 +228,21 @@ def _blocks(family: DataFrame) -> DataFrame:
     """
 
     def needed(which: Column) -> Column:
-        return F.greatest(F.ceil(F.count(F.when(which, 1)) / BLOCK_MEMBERS), F.ceil(F.sum(F.when(which, F.col("n")).otherwise(0)) / BLOCK_SHINGLES))
-
-    sizes = family.groupBy("first").agg(needed(F.lit(True)).alias("all"), needed(~F.col("main")).alias("rest"),
-                                        needed(F.col("main")).alias("linked")).where("rest > 0")
+        return F.greatest(F.ceil(F.sum(F.when(which, F.col("many")).otherwise(0)) / BLOCK_MEMBERS),
+                          F.ceil(F.sum(F.when(which, F.col("shingles")).otherwise(0)) / BLOCK_SHINGLES))
+
+    # Members meet the sizes of their family by slot, so that a large family is spread over tasks.
+    family = family.withColumn("slot", F.pmod(F.xxhash64("rep"), F.lit(SLOTS)))
+    parts = family.groupBy("first", "slot", "main").agg(F.count("rep").alias("many"), F.sum("n").alias("shingles"))
+    sizes = parts.groupBy("first").agg(needed(F.lit(True)).alias("all"), needed(~F.col("main")).alias("rest"),
+                                       needed(F.col("main")).alias("linked")).where("rest > 0")
+    sizes = parts.select("first", "slot").distinct().join(sizes, "first")
     one = F.col("all") == 1
     place = F.xxhash64("rep")
     apart = F.col("main") & ~one
     block = F.when(one, 0).when(apart, F.col("rest") + F.pmod(place, "linked")).otherwise(F.pmod(place, "rest"))
     last = F.when(one, 0).when(apart, F.col("rest") - 1).otherwise(F.col("rest") + F.col("linked") - 1)
-    return family.join(sizes, "first").select("first", "rep", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("other")).select(
+    return family.join(sizes, ["first", "slot"]).select("first", "rep", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("other")).select(
         "first", "rep", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
