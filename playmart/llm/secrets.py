@@ -4,7 +4,7 @@ Fixed patterns find assignments, access keys and long hexadecimal strings. Other
 strings count as secrets if they look random: a window slides over them, and the Shannon
 entropy of its characters is kept up to date from the counts of the one character that
 enters and the one that leaves. What is required depends on the characters used. Strings
-on the allow-list, such as UUIDs, are left out. Everything is a DataFrame expression.
+on the allow-list, such as UUIDs, and paths are left out. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 # Strings that look random but are public by nature.
+UUID = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 ALLOWED = [
-    "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",  # UUID
-    "^[0-9_=/+-]+$",                                                                # numbers, dates, rulers
-    "/.*/",                                                                         # paths
+    UUID,
+    "^[0-9_=/+-]+$",  # numbers, dates, rulers
 ]
+# Where small letters, capitals and digits take turns, other than after a word's first letter.
+TURN = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
+LETTERS_A_TURN = 8    # that names in a path have at least, besides one turn each
 WINDOW = 20
 # Bits per character that a window must reach: of 4 for hexadecimal strings, of 6 for others.
 LEAST_BITS_HEX, LEAST_BITS = 3.0, 3.8
@@ -57,10 +60,20 @@ def top_entropy(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda a: a["top"])
 
 
+def _path(value: Column) -> Column:
+    """Whether all parts between slashes, of which there are two or more, look like names, numbers or UUIDs.
+
+    Random base64 strings have slashes too, but change between letters and digits at every second character.
+    """
+    parts = F.split(value, "/")
+    return (F.size(parts) > 2) & F.forall(parts, lambda p: p.rlike(UUID) | (
+        F.regexp_count(p, F.lit(TURN)) <= 1 + F.char_length(p) / LETTERS_A_TURN))
+
+
 def _random(span: Column) -> Column:
     value = span["value"]
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    allowed = F.lit(False)
+    allowed = _path(value)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     least = F.when(value.rlike("^[0-9a-fA-F]+$"), LEAST_BITS_HEX).otherwise(LEAST_BITS)
