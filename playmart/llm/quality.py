@@ -28,7 +28,7 @@ LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.15, "dup_lines": 0.10, "repeat
 # Squared distance beyond which a document is rejected. Of four-dimensional normal
 # data, fewer than one in a million lies that far out.
 FARTHEST = 36.0
-LEAST_DOCUMENTS = 50    # smaller groups are judged with others of their language
+LEAST_DOCUMENTS = 50    # smaller groups are judged by all documents of their language, or of the corpus
 KEPT_SHARE = 0.75
 # The covariance of the closest 75% of normal data in four dimensions times this is that of all.
 CONSISTENCY = 1.49
@@ -142,25 +142,33 @@ def _medians(rows: DataFrame, floors: list[float]) -> DataFrame:
 
 
 def outlier_distances(stats: DataFrame) -> DataFrame:
-    """Add ``distance``, null for documents in groups too small to be judged.
+    """Add ``distance``, null only if there are fewer than ``LEAST_DOCUMENTS`` documents in all.
 
-    Groups are languages within sources; small ones are joined by language. A group's
+    Documents are compared with those of their language and source; where these are few, with
+    all of their language, and where these are few too, with all there are. A group's
     rows are dealt to slots, so that one which holds most documents is spread over tasks.
     """
     floors = list(LEAST_SPREAD.values())
     names = [c for c in stats.columns]
-    by_source, by_lang = F.xxhash64("lang", "source"), F.xxhash64("lang")
-    rows = stats.withColumn("v", F.array(*_vector())).withColumn("cell", by_source).withColumn(
+    # The numbers keep a null source or language apart from a group of the next level.
+    levels = {"by_source": F.xxhash64(F.lit(1), "lang", F.lit(2), "source"), "by_lang": F.xxhash64(F.lit(3), "lang")}
+    everything = F.xxhash64(F.lit(4))
+    rows = stats.withColumn("v", F.array(*_vector())).withColumns(levels).withColumn(
         "slot", F.pmod(F.monotonically_increasing_id(), F.lit(SLOTS)).cast("int"))
-    large = rows.groupBy("cell").count().where(F.col("count") >= LEAST_DOCUMENTS).select("cell", F.lit(True).alias("large"))
-    rows = rows.join(for_every_slot(large), ["cell", "slot"], "left").withColumn("cell", F.when(F.col("large"), F.col("cell")).otherwise(by_lang))
-    rows = rows.drop("large").checkpoint()
-    guess = _medians(rows, floors).checkpoint()
+    for level in levels:
+        large = rows.groupBy(level).count().where(F.col("count") >= LEAST_DOCUMENTS).select(level, F.lit(True).alias(f"large_{level}"))
+        rows = rows.join(for_every_slot(large), [level, "slot"], "left")
+    rows = rows.withColumn("cell", F.coalesce(*[F.when(F.col(f"large_{level}"), F.col(level)) for level in levels], everything)).checkpoint()
+    # A document takes part in the estimate of each group it belongs to, if anything is judged by that.
+    judged = for_every_slot(rows.select("cell").distinct())
+    members = rows.select("slot", "v", F.explode(F.array(*levels, everything)).alias("cell")).join(
+        judged, ["cell", "slot"], "left_semi").checkpoint()
+    guess = _medians(members, floors).checkpoint()
     for _ in range(STEPS):
-        near = rows.join(for_every_slot(guess), ["cell", "slot"]).select("cell", "slot", "v", _distance(len(floors)).alias("distance"))
+        near = members.join(for_every_slot(guess), ["cell", "slot"]).select("cell", "slot", "v", _distance(len(floors)).alias("distance"))
         limit = near.groupBy("cell").agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit"))
         guess = _estimates(near.join(for_every_slot(limit), ["cell", "slot"]).where("distance <= limit"), floors, CONSISTENCY).checkpoint()
-    enough = rows.groupBy("cell").count().where(F.col("count") >= LEAST_DOCUMENTS).select("cell")
+    enough = members.groupBy("cell").count().where(F.col("count") >= LEAST_DOCUMENTS).select("cell")
     return (rows.join(for_every_slot(guess.join(enough, "cell")), ["cell", "slot"], "left")
             .select(*names, _distance(len(floors)).alias("distance")))
 
@@ -169,8 +177,8 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     Null languages and sources form groups of their own; equal rows are judged alike;
-    an empty table gives an empty result. A document in a group of fewer than
-    ``LEAST_DOCUMENTS`` is judged by the fixed rules alone.
+    an empty table gives an empty result. Fewer than ``LEAST_DOCUMENTS`` documents in all are
+    judged by the fixed rules alone.
     """
     checkpoint_dir(docs.sparkSession)
     stats = text_statistics(docs).checkpoint()
