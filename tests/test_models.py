@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
+from playmart.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,15 @@ def test_recommendations_are_unheard_and_ranked(spark, small_dir):
         assert r["n"] <= 10 and sorted(r["ranks"]) == list(range(1, r["n"] + 1))
 
 
+def test_each_artist_counts_as_a_taste_of_its_own(spark):
+    rows = [("u", "NextSong", f"artist {i}", 3_600_000 * (i % 2)) for i in range(600)] + [("v", "NextSong", "artist 1", 0)]
+    found = {r.userId: r for r in models.taste_features(
+        spark.createDataFrame(rows, "userId string, page string, artist string, ts bigint")).collect()}
+    assert found["u"].features.size == 624 and found["u"].features.numNonzeros() == 602
+    assert (found["u"].plays, found["v"].plays) == (600, 1)
+    assert sorted(found["v"].features.values) == [1.0, 1.0] and found["u"].features[0] == 0.5
+
+
 def test_taste_clusters_cover_every_listener(spark, small_dir):
     clusters = jobs.listener_taste_clusters(spark, small_dir, k=4)
     listeners = (spark.read.parquet(f"{small_dir}/log_events.parquet")
