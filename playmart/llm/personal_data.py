@@ -25,7 +25,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # What may be personal data if the word before it says so: long numbers and disguised addresses.
-CANDIDATE = r"(?<![0-9A-Za-z.+-])(?:[0-9][0-9().-]{5,30}[0-9]|[A-Za-z0-9._-]{1,64}(?:@|\(at\)|\[at\])[A-Za-z0-9.-]{2,64})(?![0-9A-Za-z@])"
+# Numbers in groups with single spaces count as one, unless the first group is long enough by itself.
+_GROUPS = r"[0-9](?:\x20?[0-9(]|[).-]){5,30}(?<=[0-9])"
+CANDIDATE = rf"(?<![0-9A-Za-z.+-])(?:[0-9][0-9().-]{{5,30}}[0-9](?![0-9A-Za-z@])|{_GROUPS}|[A-Za-z0-9._-]{{1,64}}(?:@|\(at\)|\[at\])[A-Za-z0-9.-]{{2,64}})(?![0-9A-Za-z@])"
 LEAST_VALUES = 5      # different known values that a trusted word must stand before
 LEAST_SHARE = 0.8     # and their share of all candidates after it
 
