@@ -33,6 +33,7 @@ ROUNDS = 3             # in which the toxic sentences are settled
 SURE = 0.9995          # share of harmless sentences that a sentence must surpass to be toxic for sure
 GAP = 0.5              # weight of a subsequence for each letter that it leaves out
 ALTERED = 20           # different altered forms of an insult to learn from, at most
+WORDS = 100_000        # looked at in one go
 SLOTS = 1 << 20        # subsequences are numbered by a hash below this
 # Places of a subsequence's letters, counted from its first one, and the letters left out.
 SHAPES = [(a, b, c, c - 3) for c in (3, 4) for b in range(2, c) for a in range(1, b)]
@@ -55,6 +56,12 @@ class Letters:
     sentence: np.ndarray  # its number over all texts, ascending
     row: np.ndarray
 
+    @property
+    def keys(self) -> np.ndarray:
+        """A fingerprint of each word."""
+        place = np.arange(len(self.data)) - np.repeat(self.start, self.length)
+        return np.add.reduceat(mix(self.data + np.uint64(256) * place.astype(np.uint64)), self.start) if len(self.start) else np.zeros(0, np.uint64)
+
     @classmethod
     def of(cls, texts: pa.Array) -> Letters:
         """Words in small letters. Signs and digits within a word are left out; letters that stand
@@ -80,12 +87,6 @@ class Letters:
         out[np.arange(len(at)) + 2 * word + 1] = data
         return cls(out, start, length + 2, sentence[first], row[first])
 
-    def distinct(self) -> tuple[Letters, np.ndarray]:
-        """Each word once, and the number of each word of ``self`` among them."""
-        mixed = mix(self.data.astype(np.uint64) + np.uint64(256) * (np.arange(len(self.data)) - np.repeat(self.start, self.length)).astype(np.uint64))
-        _, first, number = np.unique(np.add.reduceat(mixed, self.start), return_index=True, return_inverse=True)
-        return self.take(first), number
-
     def take(self, words: np.ndarray) -> Letters:
         length = self.length[words]
         ends = np.cumsum(length)
@@ -108,6 +109,9 @@ class Letters:
 
     def weighed(self, weights: np.ndarray) -> np.ndarray:
         """Per word: the sum of its subsequences' ``weights``, over its norm."""
+        if len(self.start) > WORDS:
+            return np.concatenate([self.take(np.arange(at, min(at + WORDS, len(self.start)))).weighed(weights)
+                                   for at in range(0, len(self.start), WORDS)])
         total = np.zeros(len(self.data), np.float32)
         for inside, slot, weight in self.subsequences():
             total[:len(slot)] += weights[slot] * (inside * np.float32(weight))
@@ -123,16 +127,15 @@ def _worst(values: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[first], np.where(second, order[np.minimum(first + 1, len(group) - 1)], -1)
 
 
-def _telling(words: Letters, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """A first weight for each subsequence: by how much it is more frequent in toxic texts than chance allows."""
+def _telling(words: Letters, toxic: np.ndarray) -> np.ndarray:
+    """In how many toxic (1) and harmless (0) texts each subsequence without gaps occurs."""
     counts = np.zeros((2, SLOTS), np.float32)
-    (inside, slot, _), = words.subsequences(SHAPES[:1])
-    text = np.repeat(texts, words.length)[:len(slot)]
-    pairs = np.unique(text[inside].astype(np.int64) * SLOTS + slot[inside])
-    for label in (0, 1):
-        counts[label] = np.bincount(pairs[toxic[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
-    expected = counts[0] * (toxic.sum() / max(1, (~toxic).sum()))
-    return np.maximum(0, counts[1] - expected) / np.sqrt(expected + 1)
+    for inside, slot, _ in words.subsequences(SHAPES[:1]):
+        text = np.repeat(words.row, words.length)[:len(slot)]
+        pairs = np.unique(text[inside] * SLOTS + slot[inside])
+        for label in (0, 1):
+            counts[label] = np.bincount(pairs[toxic[pairs // SLOTS] == label] % SLOTS, minlength=SLOTS)
+    return counts
 
 
 def _likeness(words: Letters, landmarks: Letters) -> np.ndarray:
@@ -222,20 +225,34 @@ def fit(texts: pa.Array, toxic: np.ndarray, odds: float) -> Machine:
     ``odds``: how many toxic texts there are for a harmless one where the texts come from.
     Without texts of both kinds, every text gets the share of toxic ones.
     """
-    words = Letters.of(texts)
-    if toxic.all() or not toxic.any() or not len(words.start):
+    counts, known, keys, sentence, row, at = np.zeros((2, SLOTS), np.float32), None, [], [], [], 0
+    for part in slices(pa.record_batch([texts], ["text"])):
+        words = Letters.of(part.column(0))
+        if len(words.start):
+            counts += _telling(words, toxic[at:])
+            keys.append(words.keys)
+            sentence.append(words.sentence + (sentence[-1][-1] + 1 if sentence else 0))
+            row.append(words.row + at)
+            words = words.take(np.unique(keys[-1], return_index=True)[1])
+            known = _together(known, words) if known else words
+        at += part.num_rows
+    if toxic.all() or not toxic.any() or not known:
         return Machine(np.zeros(SLOTS, np.float32), 0.0, np.array([0, 0, np.log(odds)]))
+    sentence, row = np.concatenate(sentence), np.concatenate(row)
+    keep, first = np.unique(known.keys, return_index=True)
+    known, number = known.take(first), np.searchsorted(keep, np.concatenate(keys))
     r = np.random.default_rng(1)
-    known, number = words.distinct()
-    values = known.weighed(_telling(words, words.row, toxic).astype(np.float32))
+    # At first, a subsequence weighs by how much more frequent it is in toxic texts than chance allows.
+    expected = counts[0] * (toxic.sum() / (~toxic).sum())
+    values = known.weighed((np.maximum(0, counts[1] - expected) / np.sqrt(expected + 1)).astype(np.float32))
     hard = np.zeros(0, np.int64)
     seen = np.zeros(len(known.start), bool)  # in harmless texts
-    seen[number[~toxic[words.row]]] = True
+    seen[number[~toxic[row]]] = True
     for _ in range(ROUNDS):
-        top, _ = _worst(values[number], words.sentence)
-        bad = top[toxic[words.row[top]]]
-        good = top[~toxic[words.row[top]]]
-        worst, _ = _worst(values[number[bad]], words.row[bad])
+        top, _ = _worst(values[number], sentence)
+        bad = top[toxic[row[top]]]
+        good = top[~toxic[row[top]]]
+        worst, _ = _worst(values[number[bad]], row[bad])
         clear = np.flatnonzero(values[number[bad]] > np.quantile(values[number[good]], SURE)) if len(good) else worst
         often = np.bincount(number[bad[np.union1d(worst, clear)]], minlength=len(known.start))
         harmless = np.unique(number[good])
@@ -259,7 +276,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, odds: float) -> Machine:
             np.add.at(weights, slot[inside], weight * share_of[owner[:len(slot)][inside]])
         machine = Machine(weights.astype(np.float32), float(found[-1]), np.zeros(3))
         values = known.weighed(machine.weights) + machine.bias
-    machine.scale = _probability(machine.sentences(texts), toxic, np.where(toxic, odds * (~toxic).sum() / toxic.sum(), 1.0))
+    per_text = np.concatenate([machine.sentences(part.column(0)) for part in slices(pa.record_batch([texts], ["text"]))])
+    machine.scale = _probability(per_text, toxic, np.where(toxic, odds * (~toxic).sum() / toxic.sum(), 1.0))
     return machine
 
 
@@ -291,9 +309,18 @@ def learned(docs: DataFrame, labels: DataFrame) -> Machine:
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("toxic = 1").orderBy(*order).limit(SAMPLE).union(known.where("toxic = 0").orderBy(*order).limit(SAMPLE))
-    rows = (docs.where(F.char_length("text") <= LONGEST).join(F.broadcast(chosen), "doc_id")  # at most 2 * SAMPLE rows
-            .orderBy("doc_id", F.xxhash64("text")).select("text", "toxic").toArrow())
-    return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1, (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5))
+    odds = (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5)
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.large_string()), ("toxic", pa.int32())]))
+        machine = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1, odds)
+        yield pa.record_batch({"weights": pa.array([machine.weights.tobytes()], pa.binary()), "rest": pa.array([[machine.bias, *machine.scale]])})
+
+    # The sample is bounded, so one task can hold it.
+    found = (docs.where(F.char_length("text") <= LONGEST).join(F.broadcast(chosen), "doc_id").repartition(1)
+             .sortWithinPartitions("doc_id", F.xxhash64("text")).select("text", "toxic")
+             .mapInArrow(fitted, "weights binary, rest array<double>").head())
+    return Machine(np.frombuffer(found["weights"], np.float32), found["rest"][0], np.array(found["rest"][1:]))
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
