@@ -312,14 +312,19 @@ def learned(docs: DataFrame, labels: DataFrame) -> Machine:
     odds = (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5)
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.large_string()), ("toxic", pa.int32())]))
-        machine = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1, odds)
+        texts, toxic = [pa.array([], pa.large_string())], [np.zeros(0, bool)]
+        for batch in batches:
+            texts.append(batch.column(0).cast(pa.large_string()))
+            toxic.append(batch.column(1).to_numpy() == 1)
+        machine = fit(pa.concat_arrays(texts), np.concatenate(toxic), odds)
         yield pa.record_batch({"weights": pa.array([machine.weights.tobytes()], pa.binary()), "rest": pa.array([[machine.bias, *machine.scale]])})
 
     # The sample is bounded, so one task can hold it.
     found = (docs.where(F.char_length("text") <= LONGEST).join(F.broadcast(chosen), "doc_id").repartition(1)
              .sortWithinPartitions("doc_id", F.xxhash64("text")).select("text", "toxic")
              .mapInArrow(fitted, "weights binary, rest array<double>").head())
+    if not found:
+        return fit(pa.array([], pa.large_string()), np.zeros(0, bool), odds)
     return Machine(np.frombuffer(found["weights"], np.float32), found["rest"][0], np.array(found["rest"][1:]))
 
 
