@@ -25,47 +25,58 @@ _KIND = np.array([_UNSURE if b >= 0x80 or b == 0x27 else _LETTER if chr(b).isalp
                   else _SIGN for b in range(256)], dtype=np.uint8)
 
 
+AT_ONCE = 10_000  # pieces given to the tokenizer, whose results take far more room than the ids
+
+
 class PieceEncoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does, for tokenizers that
     split as above. Texts that hold one of the tokenizer's added tokens are encoded whole."""
 
-    def __init__(self, tokenizer: str, most: int = 2_000_000):
-        """``tokenizer``: content of the tokenizer's file. ``most``: pieces kept in memory."""
+    def __init__(self, tokenizer: str, most_bytes: int = 48_000_000):
+        """``tokenizer``: content of the tokenizer's file. ``most_bytes``: memory for known pieces and their ids."""
         config = json.loads(tokenizer)
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._added = [t["content"].encode() for t in config["added_tokens"]]
         self._lower = '"Lowercase"' in json.dumps(config["normalizer"])  # then case need not be kept apart
         self.largest_id = max(self._tokenizer.get_vocab(with_added_tokens=True).values())
-        self._most = most
+        self._most_bytes = most_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._keys = np.zeros(0, dtype=np.uint64)  # fingerprints of all known pieces, ascending
+        self._places = np.zeros(0, dtype=np.int32)  # and which of them was learned when, from 1
         self._ids = np.zeros(1 << 16, dtype=np.uint32)  # ids of all known pieces, one after the other
         self._ends = np.zeros(1 << 16, dtype=np.int64)  # where those of the n-th end; the 0-th is empty
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n, ends = len(self._known) + 1, np.cumsum([len(x) for x in ids])
-        self._known.update(zip(keys, range(n, n + len(keys)), strict=True))
-        ends += self._ends[n - 1]
-        self._ends = _room(self._ends, n + len(keys))
-        self._ids = _room(self._ids, int(ends[-1]))
-        self._ends[n:n + len(keys)] = ends
-        self._ids[self._ends[n - 1]:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32)
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Add new pieces to the store and return their numbers."""
+        n = len(self._keys) + 1
+        for first in range(0, len(pieces), AT_ONCE):
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(pieces[first:first + AT_ONCE], add_special_tokens=False)]
+            at = n + first
+            ends = np.cumsum([len(x) for x in ids]) + self._ends[at - 1]
+            self._ends = _room(self._ends, at + len(ids))
+            self._ids = _room(self._ids, int(ends[-1]))
+            self._ends[at:at + len(ids)] = ends
+            self._ids[self._ends[at - 1]:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32)
+        return np.arange(n, n + len(pieces), dtype=np.int32)
 
     def _numbers(self, words: Words) -> np.ndarray:
         """The number of each piece in the store, with new pieces added to it."""
-        if len(self._known) > self._most:
+        if self._keys.nbytes + self._places.nbytes + self._ids.nbytes + self._ends.nbytes > self._most_bytes:
             self._forget()
         keys, first, piece = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        known = np.array([self._known.get(k, 0) for k in keys.tolist()], dtype=np.int64)
+        at = np.searchsorted(self._keys, keys)
+        known = np.zeros(len(keys), dtype=np.int32)
+        there = np.flatnonzero(at < len(self._keys))
+        there = there[self._keys[at[there]] == keys[there]]
+        known[there] = self._places[at[there]]
         new = np.flatnonzero(known == 0)
         if len(new):
-            data, at = words.data.tobytes(), first[new]
-            texts = b" ".join([data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)])
-            self._learn(keys[new].tolist(), texts.decode().split(" "))
-            known[new] = np.arange(len(self._known) - len(new) + 1, len(self._known) + 1)
+            data, where = words.data.tobytes(), first[new]
+            texts = b" ".join([data[a:b] for a, b in zip(words.start[where].tolist(), words.end[where].tolist(), strict=True)])
+            known[new] = self._learn(texts.decode().split(" "))
+            self._keys, self._places = np.insert(self._keys, at[new], keys[new]), np.insert(self._places, at[new], known[new])
         return known[piece]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
