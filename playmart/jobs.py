@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from playmart import warehouse
 from playmart.operators.keys import with_dense_ids
-from playmart.plans import activity, graphs, maintenance, matching, models, sessions, star
+from playmart.plans import (activity, deliveries, erasure, graphs, maintenance, matching, models, payouts,
+                            recordings, sessions, star)
 from playmart.schemas import SONGPLAYS
 from playmart.session import scratch_path
 from playmart.sources import raw_json
-from playmart.sources.staging import staged_songs
+from playmart.sources.staging import staged_events, staged_songs
 from playmart.sources.tables import (log_events, log_json_paths, log_lines, song_catalog,
                                      song_files, staged_inputs)
 from playmart.warehouse import Warehouse
@@ -218,6 +219,20 @@ def repeat_listens(spark, source_dir, n: int = 3):
     return sessions.repeat_listens(_log(spark, source_dir), n)
 
 
+# -- catalog matches, one row per play or recording ----------------------------------
+
+def enriched_plays(spark, source_dir):
+    return recordings.enriched_plays(_log(spark, source_dir), song_catalog(spark, source_dir))
+
+
+def catalog_recordings(spark, source_dir):
+    return recordings.catalog_recordings(song_catalog(spark, source_dir))
+
+
+def artist_payout_shares_monthly(spark, source_dir):
+    return payouts.artist_payout_shares_monthly(_log(spark, source_dir))
+
+
 # -- raw text: audit, key profile, quarantine staging ----------------------------------
 
 def daily_load_audit(spark, source_dir):
@@ -262,6 +277,27 @@ def incremental_songplays_daily(spark, source_dir, day: str = "2018-11-15"):
     return wh.table("songplays")
 
 
+def incremental_catalog_load(spark, source_dir, parts: int = 3):
+    """Load the events, then the song files in ``parts`` deliveries; the fact grows with each."""
+    wh = Warehouse.scratch(spark, "deliveries")
+    wh.write("staging_events", staged_events(log_events(spark, source_dir)))
+    catalog = song_catalog(spark, source_dir)
+    part = F.pmod(F.xxhash64("source_file"), F.lit(parts))
+    for i in range(parts):
+        deliveries.load_song_delivery(wh, catalog.where(part == i))
+    return wh.table("songplays")
+
+
+def erase_user_data(spark, source_dir):
+    """Load the events, the fact and the users, then erase everyone who confirmed to leave."""
+    events, songs = staged_inputs(spark, source_dir)
+    wh = Warehouse.scratch(spark, "erasure")
+    wh.write("staging_events", events)
+    wh.write("songplays", star.songplays(wh.table("staging_events"), songs))
+    wh.write("users", star.users(wh.table("staging_events")))
+    return erasure.erase_users(wh, erasure.cancelled_users(wh.table("staging_events")))
+
+
 def merge_users_latest(spark, source_dir):
     """Merge each delivery day's records into a users table, in file-date order."""
     log = log_events(spark, source_dir)

@@ -106,7 +106,7 @@ SONGS = TableSpec(
         ("year", T.StringType()), ("duration", T.DoubleType()),
     ),
     key="song_id",
-    required=("song_id", "artist_id"),
+    required=("artist_id",),
     bucket_by="artist_id",
 )
 
@@ -145,10 +145,17 @@ SONG_FILES_QUARANTINE = TableSpec(
     kind="quarantine",
 )
 
+LOADED_SONG_FILES = TableSpec(
+    "loaded_song_files",
+    _schema(("source_file", T.StringType()), ("table_name", T.StringType())),
+    kind="manifest",
+)
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-TABLES = {t.name: t for t in ALL_TABLES + (LOG_LINES_QUARANTINE, SONG_FILES_QUARANTINE)}
+TABLES = {t.name: t for t in ALL_TABLES + (LOG_LINES_QUARANTINE, SONG_FILES_QUARANTINE,
+                                         LOADED_SONG_FILES)}
 
 # Order in which the post-load check reports the star tables.
 ROW_COUNT_ORDER = ("songplays", "users", "artists", "songs", "time")

@@ -1,6 +1,8 @@
 """The warehouse: seven Parquet tables, their layouts, and the load jobs.
 
-Tables are external catalog tables at ``<location>/<name>`` in one database.
+Tables are external catalog tables below ``<location>/<name>`` in one database. A replaced
+table is written to a new folder first (:mod:`playmart.versions`), so a write that fails, or
+a run stopped midway, leaves the old one readable.
 Physical layout follows each table's declaration:
 
 * ``songplays``, ``songs`` and ``artists`` are bucketed on ``artist_id`` with the
@@ -24,6 +26,7 @@ Jobs:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,7 @@ from playmart.schemas import (ALL_TABLES, LOG_LINES_QUARANTINE, ROW_COUNT_ORDER,
                               STAR_TABLES, TABLES, TableSpec)
 from playmart.sources import raw_json
 from playmart.sources.json_files import read_event_files, read_song_files
+from playmart.versions import Versions
 
 
 @dataclass
@@ -51,6 +55,7 @@ class Warehouse:
         self.location = self.location.rstrip("/")
         if self.buckets <= 0:
             self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.versions = Versions(self.spark, self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     @classmethod
@@ -63,9 +68,6 @@ class Warehouse:
     def fqn(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
-
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
@@ -81,13 +83,24 @@ class Warehouse:
                 layout += f" SORTED BY (`{spec.sort_by}`)"
             layout += f" INTO {self.buckets} BUCKETS"
         return (f"CREATE TABLE IF NOT EXISTS {self.fqn(spec.name)} ({cols}) USING parquet"
-                f"{layout} LOCATION '{self.path(spec.name)}'")
+                f"{layout} LOCATION '{self.versions.current(spec.name)}'")
 
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.fqn(name)}")
 
     def create(self, spec: TableSpec) -> None:
-        self.spark.sql(self.ddl(spec))
+        """Register a table's current files, or write it empty if there are none."""
+        current = self.versions.current(spec.name)
+        if current is None:
+            self.write(spec, self.spark.createDataFrame([], spec.schema))
+        elif self.exists(spec.name):
+            self._switch(spec.name, current)
+        else:
+            self.spark.sql(self.ddl(spec))
+
+    def _switch(self, name: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.fqn(name)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def attach(self, tables=ALL_TABLES) -> None:
         """Register the tables of an existing warehouse folder (or create them empty)."""
@@ -126,9 +139,18 @@ class Warehouse:
             if spec.sort_by:
                 df = df.sortWithinPartitions(spec.sort_by)
             w = df.write.format("parquet")
-        if mode == "overwrite" and self.exists(spec.name):
-            self.drop(spec.name)
-        w.mode(mode).option("path", self.path(spec.name)).saveAsTable(self.fqn(spec.name))
+        if mode == "append" and self.exists(spec.name):
+            w.mode("append").option("path", self.versions.current(spec.name)).saveAsTable(self.fqn(spec.name))
+            return
+        old, new = self.versions.current(spec.name), self.versions.following(spec.name)
+        draft = f"{spec.name}_{uuid.uuid4().hex[:12]}"
+        w.option("path", new).saveAsTable(self.fqn(draft))
+        self.drop(draft)  # the files stay
+        if self.exists(spec.name):
+            self._switch(spec.name, new)
+        else:
+            self.spark.sql(self.ddl(spec))
+        self.versions.replaced(old, new)
 
     def counts(self, names) -> DataFrame:
         return row_counts([(n, self.table(n)) for n in names])
