@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart import warehouse
 from playmart.operators.keys import with_dense_ids
+from playmart.operators.quality import require_not_null
 from playmart.plans import (activity, deliveries, erasure, graphs, maintenance, matching, models, payouts,
                             recordings, sessions, star)
 from playmart.schemas import SONGPLAYS
@@ -271,7 +272,8 @@ def incremental_songplays_daily(spark, source_dir, day: str = "2018-11-15"):
     d = F.lit(day).cast("date")
     wh = Warehouse.scratch(spark, "songplays-daily")
     before = maintenance.songplays_for_file_dates(log, songs, lambda fd: fd < d)
-    wh.write("songplays", with_dense_ids(before, "songplay_id").select(*SONGPLAYS.columns))
+    checked = require_not_null(before, SONGPLAYS.required, "songplays")
+    wh.write("songplays", with_dense_ids(checked, "songplay_id").select(*SONGPLAYS.columns))
     new_rows = maintenance.songplays_for_file_dates(log, songs, lambda fd: fd == d)
     wh.write("songplays", maintenance.append_songplays(wh.table("songplays"), new_rows), "append")
     return wh.table("songplays")

@@ -87,9 +87,9 @@ def required_column_nulls(events: DataFrame, staged_songs: DataFrame) -> DataFra
     """Per declared NOT NULL column, the rows the builds would refuse; 0 where none."""
     unchecked = {
         "songplays": star.songplay_rows(events, staged_songs),
-        "users": events.select(F.col("userId").alias("user_id")),
+        "users": star.user_rows(events),
         "songs": staged_songs.select("artist_id"),
-        "artists": staged_songs.select("artist_id"),
+        "artists": star.artist_rows(staged_songs),
         "time": star.time_rows(events),
     }
     parts = [null_counts(unchecked[t], t, list(cols)) for t, cols in REQUIRED_BEFORE_WRITE]

@@ -74,13 +74,17 @@ def songplays(events: DataFrame, songs: DataFrame, first_id: int = 0) -> DataFra
     return with_dense_ids(rows, "songplay_id", start=first_id).select(*SONGPLAYS.columns)
 
 
-def users(events: DataFrame) -> DataFrame:
-    """Distinct (user id, first name, last name, gender, level) over all events."""
-    rows = events.select(
+def user_rows(events: DataFrame) -> DataFrame:
+    """Distinct (user id, first name, last name, gender, level) over all events (unchecked)."""
+    return events.select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     ).distinct()
-    return require_not_null(rows, USERS.required, "users")
+
+
+def users(events: DataFrame) -> DataFrame:
+    """The ``users`` dimension: the distinct rows; a null user id fails."""
+    return require_not_null(user_rows(events), USERS.required, "users")
 
 
 def songs(staged_songs: DataFrame) -> DataFrame:
@@ -93,15 +97,19 @@ def songs(staged_songs: DataFrame) -> DataFrame:
     return require_not_null(rows, SONGS.required, "songs")
 
 
-def artists(staged_songs: DataFrame) -> DataFrame:
-    """Distinct artist attribute rows of the catalog, ``artist_`` prefixes dropped."""
-    rows = staged_songs.select(
+def artist_rows(staged_songs: DataFrame) -> DataFrame:
+    """Distinct artist attribute rows of the catalog, ``artist_`` prefixes dropped (unchecked)."""
+    return staged_songs.select(
         "artist_id", F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
     ).distinct()
-    return require_not_null(rows, ARTISTS.required, "artists")
+
+
+def artists(staged_songs: DataFrame) -> DataFrame:
+    """The ``artists`` dimension: the distinct rows; a null artist id fails."""
+    return require_not_null(artist_rows(staged_songs), ARTISTS.required, "artists")
 
 
 def time_rows(events: DataFrame) -> DataFrame:

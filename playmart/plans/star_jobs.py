@@ -216,9 +216,11 @@ UNION ALL SELECT 'songplays', 'user_id', COUNT(*) FILTER (WHERE user_id IS NULL)
 UNION ALL SELECT 'songplays', 'song_id', COUNT(*) FILTER (WHERE song_id IS NULL) FROM sp
 UNION ALL SELECT 'songplays', 'artist_id', COUNT(*) FILTER (WHERE artist_id IS NULL) FROM sp
 UNION ALL SELECT 'songplays', 'session_id', COUNT(*) FILTER (WHERE session_id IS NULL) FROM sp
-UNION ALL SELECT 'users', 'user_id', COUNT(*) FILTER (WHERE userId IS NULL) FROM ev
+UNION ALL SELECT 'users', 'user_id', COUNT(*) FILTER (WHERE userId IS NULL)
+          FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM ev)
 UNION ALL SELECT 'songs', 'artist_id', COUNT(*) FILTER (WHERE artist_id IS NULL) FROM ss
-UNION ALL SELECT 'artists', 'artist_id', COUNT(*) FILTER (WHERE artist_id IS NULL) FROM ss
+UNION ALL SELECT 'artists', 'artist_id', COUNT(*) FILTER (WHERE artist_id IS NULL)
+          FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM ss)
 UNION ALL SELECT 'time', 'start_time', COUNT(*) FILTER (WHERE start_time IS NULL) FROM time
 UNION ALL SELECT 'time', 'hour', COUNT(*) FILTER (WHERE hour IS NULL) FROM time
 UNION ALL SELECT 'time', 'day', COUNT(*) FILTER (WHERE day IS NULL) FROM time
