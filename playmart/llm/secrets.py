@@ -32,32 +32,41 @@ LETTERS_A_TURN = 8    # that names in a path have at least, besides one turn eac
 WINDOW = 20
 # Bits per character that a window must reach: of 4 for hexadecimal strings, of 6 for others.
 LEAST_BITS_HEX, LEAST_BITS = 3.0, 3.8
-_FIRST, _CODES = ord("+"), ord("z") - ord("+") + 1
 
 
 def _weight(n: Column) -> Column:
     return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(0.0)
 
 
-def top_entropy(value: Column) -> Column:
-    """The greatest entropy, in bits per character, of any ``WINDOW`` characters of ``value``."""
+def is_random(value: Column, least: Column) -> Column:
+    """Whether the entropy of any ``WINDOW`` characters in a row reaches ``least`` bits per character.
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substring(value, i, F.lit(1))) - _FIRST
+    The window moves along by one character at a time; only the counts of the one that enters and of the one
+    that leaves are looked up. Once a window has passed, the rest is skipped.
+    """
+    bits = F.lit(WINDOW).cast("double")
+
+    def count(window: Column, c: Column) -> Column:
+        return F.size(F.filter(window, lambda x: x == c))
+
+    def step(a: Column, new: Column) -> Column:
+        full = F.size(a["window"]) == WINDOW
+        old = F.when(full, F.get(a["window"], F.lit(0))).otherwise("")
+        gained, lost = count(a["window"], new), count(a["window"], old)
+        total = a["total"] + F.when(new == old, 0.0).otherwise(
+            _weight(gained + 1) - _weight(gained) + F.when(full, _weight(lost - 1) - _weight(lost)).otherwise(0.0))
+        window = F.concat(F.when(full, F.slice(a["window"], 2, WINDOW - 1)).otherwise(a["window"]), F.array(new))
+        moved = F.struct(window.alias("window"), total.alias("total"), F.lit(False).alias("passed"))
+        passed = F.struct(a["window"].alias("window"), a["total"].alias("total"), F.lit(True).alias("passed"))
+        reached = (F.size(a["window"]) == WINDOW) & (F.log2(bits) - a["total"] / bits >= a["least"])
+        return F.when(a["passed"], a).otherwise(F.when(reached, _with(passed, a)).otherwise(_with(moved, a)))
 
-    def step(a: Column, i: Column) -> Column:
-        new, old = code(i), F.when(i > WINDOW, code(i - WINDOW)).otherwise(-1)
-        gained, lost = F.get(a["counts"], new), F.coalesce(F.get(a["counts"], F.greatest(old, F.lit(0))), F.lit(0))
-        change = F.when(new == old, 0.0).otherwise(
-            _weight(gained + 1) - _weight(gained) + F.when(old >= 0, _weight(lost - 1) - _weight(lost)).otherwise(0.0))
-        total = a["total"] + change
-        counts = F.transform(a["counts"], lambda n, j: n + (j == new).cast("int") - (j == old).cast("int"))
-        bits = F.lit(WINDOW).cast("double")
-        return F.struct(counts.alias("counts"), total.alias("total"), F.when(
-            i >= WINDOW, F.greatest(a["top"], F.log2(bits) - total / bits)).otherwise(a["top"]).alias("top"))
+    def _with(state: Column, a: Column) -> Column:
+        return state.withField("least", a["least"])
 
-    start = F.struct(F.array_repeat(F.lit(0), _CODES).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("top"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda a: a["top"])
+    start = F.struct(F.array().cast("array<string>").alias("window"), F.lit(0.0).alias("total"), F.lit(False).alias("passed"), least.alias("least"))
+    return F.aggregate(F.split(value, ""), start, step, lambda a: a["passed"] | (
+        (F.size(a["window"]) == WINDOW) & (F.log2(bits) - a["total"] / bits >= a["least"])))
 
 
 def _path(value: Column) -> Column:
@@ -77,7 +86,7 @@ def _random(span: Column) -> Column:
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     least = F.when(value.rlike("^[0-9a-fA-F]+$"), LEAST_BITS_HEX).otherwise(LEAST_BITS)
-    return mixed & ~allowed & (top_entropy(value) >= least)
+    return mixed & ~allowed & is_random(value, least)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
