@@ -9,6 +9,7 @@ and the ids are put together from there.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -111,6 +112,13 @@ class PieceEncoder:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker. A new one for each task would load the vocabulary again,
+    and the threads of the tokenizers library keep some memory for every tokenizer they have worked with."""
+    return PieceEncoder(tokenizer)
+
+
 def _room(x: np.ndarray, n: int) -> np.ndarray:
     """``x`` with room for at least ``n`` values."""
     return x if len(x) >= n else np.concatenate([x, np.zeros(max(n, 2 * len(x)) - len(x), x.dtype)])

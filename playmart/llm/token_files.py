@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.pieces import PieceEncoder
+from playmart.llm.pieces import shared_encoder
 from playmart.llm.words import slices
 from playmart.session import scratch_path
 from playmart.sources.tables import read_table
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         store, path = _store(folder)
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         width = 2 if max(encoder.largest_id, end_id or 0) < 1 << 16 else 4
         name, at, position = f"part-{part:05d}-{uuid.uuid4().hex}.rec", 0, 0
         store.create_dir(path, recursive=True)
