@@ -17,7 +17,7 @@ from playmart import warehouse
 from playmart.operators.keys import with_dense_ids
 from playmart.operators.quality import require_not_null
 from playmart.plans import (activity, deliveries, erasure, graphs, maintenance, matching, models, payouts,
-                            recordings, sessions, star)
+                            recordings, related, sessions, star)
 from playmart.schemas import SONGPLAYS
 from playmart.session import scratch_path
 from playmart.sources import raw_json
@@ -234,6 +234,10 @@ def artist_payout_shares_monthly(spark, source_dir):
     return payouts.artist_payout_shares_monthly(_log(spark, source_dir))
 
 
+def similar_artists_by_listeners(spark, source_dir):
+    return related.similar_artists_by_listeners(_log(spark, source_dir))
+
+
 # -- raw text: audit, key profile, quarantine staging ----------------------------------
 
 def daily_load_audit(spark, source_dir):
