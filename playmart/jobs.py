@@ -306,19 +306,16 @@ def erase_user_data(spark, source_dir):
 
 def merge_users_latest(spark, source_dir):
     """Merge each delivery day's records into a users table, in file-date order."""
-    log = log_events(spark, source_dir)
-    path = scratch_path(spark, "users-latest")
-    empty = spark.createDataFrame([], maintenance.latest_user_rows(log).schema)
-    users = maintenance.apply_daily(log, empty, maintenance.merge_latest_users, path)
-    return users.drop("last_item")
+    changes = maintenance.upsert_by_delivery(log_events(spark, source_dir), maintenance.latest_user_rows,
+                                             scratch_path(spark, "users-latest"))
+    return maintenance.latest_users(changes).drop("last_item")
 
 
 def upsert_events_by_event_key(spark, source_dir):
     """Merge each delivery day's records into an event table keyed by (session, item)."""
-    log = log_events(spark, source_dir)
-    path = scratch_path(spark, "events-by-key")
-    empty = spark.createDataFrame([], log.select(*maintenance.KEYED_EVENT_COLUMNS).schema)
-    return maintenance.apply_daily(log, empty, maintenance.merge_events_by_key, path)
+    changes = maintenance.upsert_by_delivery(log_events(spark, source_dir), maintenance.events_by_key,
+                                             scratch_path(spark, "events-by-key"))
+    return maintenance.events_by_key(changes)
 
 
 # -- listening-flow graphs ----------------------------------------------------------------
