@@ -331,13 +331,13 @@ def song_transition_pagerank(spark, source_dir):
 # -- listener models --------------------------------------------------------------------
 
 def churn_prediction_model(spark, source_dir):
-    """Churn risk per user, with the model's held-out area under the ROC curve."""
+    """Churn risk per current user, with the model's held-out area under the ROC curve."""
     scores, auc = models.churn_scores(_log(spark, source_dir))
     return scores.withColumn("heldout_auc", F.lit(auc))
 
 
 def upgrade_propensity_model(spark, source_dir):
-    """Upgrade score per user with free listening, with the held-out ROC area."""
+    """Upgrade score per user now on the free level, with the held-out ROC area."""
     scores, auc = models.upgrade_scores(_log(spark, source_dir))
     return scores.withColumn("heldout_auc", F.lit(auc))
 

@@ -14,19 +14,58 @@ def mid_dir(data_root):
     return os.path.join(data_root, "sf0.1")
 
 
-@pytest.mark.parametrize("name,label,score", [
-    ("churn_prediction_model", "churned", "churn_risk"),
-    ("upgrade_propensity_model", "upgraded", "upgrade_score"),
+@pytest.mark.parametrize("name,score,current", [
+    ("churn_prediction_model", "churn_risk", "NOT bool_or(coalesce(page = 'Cancellation Confirmation', false))"),
+    ("upgrade_propensity_model", "upgrade_score", "max_by(level, struct(ts, itemInSession)) = 'free'"),
 ])
-def test_classifiers_beat_chance_on_held_out_users(spark, mid_dir, name, label, score):
-    df = getattr(jobs, name)(spark, mid_dir)
-    row = df.agg(F.first("heldout_auc"), F.min(score), F.max(score),
-                 F.sum(F.col(label).cast("int")), F.count("*")).first()
-    auc, lo, hi, positives, users = row
-    assert 0.0 <= lo <= hi <= 1.0
-    assert 0 < positives < users
-    assert auc > 0.6
-    assert df.select("user_id").distinct().count() == users
+def test_classifiers_score_exactly_the_current_users(spark, mid_dir, name, score, current):
+    df = getattr(jobs, name)(spark, mid_dir).cache()
+    auc, lo, hi, users = df.agg(F.first("heldout_auc"), F.min(score), F.max(score), F.count_distinct("user_id")).first()
+    assert 0.0 <= lo < hi <= 1.0
+    assert 0.0 <= auc <= 1.0  # these users cancel and upgrade at random, so nothing foretells it
+    log = spark.read.parquet(f"{mid_dir}/log_events.parquet").where("userId <> ''")
+    allowed = log.groupBy("userId").agg(F.expr(current).alias("current")).where("current")
+    assert df.count() == users == df.join(allowed, df.user_id == allowed.userId).count()
+
+
+@pytest.mark.parametrize("scores,page,level,score", [
+    (models.churn_scores, "Cancellation Confirmation", "free", "churn_risk"),
+    (models.upgrade_scores, "NextSong", "paid", "upgrade_score"),
+])
+def test_classifiers_learn_what_foretells_the_event(spark, scores, page, level, score):
+    """Made-up users: every third gives thumbs down for 30 days, and most of them then act."""
+    day = 86_400_000
+    rows = []
+    for u in range(400):
+        unhappy = u % 3 == 0
+        acts = unhappy != (u % 10 == 0)  # a tenth does the opposite
+        for d in range(0, 60, 5):
+            rows.append((str(u), "Thumbs Down" if unhappy and d % 2 else "NextSong", (d + 1) * day, "free"))
+        if acts and u % 2:
+            rows.append((str(u), page, 45 * day, level))
+            rows.append((str(u), page, 61 * day, level))
+    given = spark.createDataFrame(rows, "userId string, page string, ts bigint, level string")
+    log = given.select("*", F.lit(1).alias("sessionId"), F.lit(1).alias("itemInSession"), F.lit(200).alias("status"),
+                       F.lit(60.0).alias("length"))
+    found, auc = scores(log)
+    assert auc > 0.7
+    mean = {r.unhappy: r.score for r in found.groupBy((F.col("user_id") % 3 == 0).alias("unhappy"))
+            .agg(F.avg(score).alias("score")).collect()}
+    assert mean[True] > mean[False] + 0.2
+
+
+def test_features_end_before_the_event_to_foresee(spark):
+    day = 86_400_000
+    rows = [(u, "NextSong", d * day, "free") for u in ("stays", "leaves", "left") for d in range(8)]
+    rows += [("leaves", "NextSong", d * day, "free") for d in range(10, 15)]
+    rows += [("left", "Cancellation Confirmation", 9 * day, "free"), ("leaves", "Cancellation Confirmation", 15 * day, "free")]
+    given = spark.createDataFrame(rows, "userId string, page string, ts bigint, level string")
+    log = given.select("*", F.lit(1).alias("sessionId"), F.lit(200).alias("status"), F.lit(60.0).alias("length"))
+    cancelled = F.col("page") == "Cancellation Confirmation"
+    found = {r.userId: r.asDict() for r in models.labelled_past(log, 10 * day, 5, ~F.max(cancelled), cancelled).collect()}
+    assert {u: r.pop("label") for u, r in found.items()} == {"stays": 0.0, "leaves": 1.0}
+    assert found["stays"] | {"userId": None} == found["leaves"] | {"userId": None}
+    assert found["stays"]["plays"] == 3
 
 
 def test_recommendations_are_unheard_and_ranked(spark, small_dir):
