@@ -3,6 +3,7 @@
 All rows here are made up for the test.
 """
 
+import gzip
 import json
 
 import pytest
@@ -181,3 +182,22 @@ def test_numbers_out_of_range_are_set_aside_and_whole_ones_stay_whole(spark):
     assert sorted(r.line_no for r in [*staged, *bad]) == [1, 2, 3]
     assert 2 in [r.line_no for r in bad]
     assert all(str(r.asDict()[c]) == "3" for r in staged for c in staged[0].asDict() if c.lower() == "iteminsession")
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    from playmart.session import many_small_files
+
+    root = song_dir(tmp_path, [SONGS[i % len(SONGS)] for i in range(400)])
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    with many_small_files(spark):
+        songs = read_song_files(spark, root)
+        assert songs.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert songs.count() == 400
+    assert spark.conf.get(name) == before
+
+
+def test_compressed_song_files_are_unpacked(spark, tmp_path):
+    root = song_dir(tmp_path, SONGS)
+    (tmp_path / "songs" / "A" / "more.json.gz").write_bytes(gzip.compress(json.dumps(SONGS[0]).encode()))
+    assert read_song_files(spark, root).count() == len(SONGS) + 1
