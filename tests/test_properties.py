@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -110,3 +111,19 @@ def test_connected_components_label_with_least_member(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("f", "e"), ("b", "d")], "a string, b string")
     got = {r["v"]: r["component"] for r in connected_components(vertices, edges).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e", "g": "g"}
+
+
+def test_song_ranks_are_computed_on_numbers(spark, small_dir, monkeypatch):
+    from playmart.plans import graphs
+    from playmart.sources.tables import log_events
+
+    seen, pagerank = [], graphs.pagerank
+
+    def watched(vertices, edges, **options):
+        seen.extend(edges.schema[c].dataType.typeName() for c in ("src", "dst"))
+        return pagerank(vertices, edges, **options)
+
+    monkeypatch.setattr(graphs, "pagerank", watched)
+    ranks = graphs.song_transition_pagerank(log_events(spark, small_dir))
+    assert ranks.agg({"rank": "sum"}).first()[0] == pytest.approx(1.0)
+    assert seen == ["long", "long"]
