@@ -9,7 +9,7 @@ those before a given id.
 The event-time high-water mark is kept the same way: each batch records the
 greatest event time seen up to and including it, and batch ``n`` reads the mark
 of batch ``n - 1`` — the greatest event time of all earlier input, exactly,
-whatever replays happened.
+whatever replays happened. Inside a batch the mark rises from file to file.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+FILE = "_file"  # column: the modification time and path of the file a row came from
+
+
 class BatchLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,14 +52,17 @@ class BatchLedger:
             return None
         return df.where(F.col("batch_id") == last).drop("batch_id")
 
-    def record_high_water(self, batch_id: int, batch: DataFrame, ts: str,
-                          previous=None) -> None:
-        """Record the greatest event time up to and including this batch, given
-        ``previous``, the mark before it."""
-        mark = batch.agg(F.max(ts).alias("max_ts"))
-        if previous is not None:
-            mark = mark.select(F.greatest(F.col("max_ts"), F.lit(previous)).alias("max_ts"))
-        self.write("high_water", batch_id, mark.select(F.col("max_ts").cast("bigint")))
+    def in_steps(self, batch: DataFrame, batch_id: int, ts: str) -> tuple[DataFrame, int | None]:
+        """The rows with the number of their file in the batch (``step``) and the mark before that file
+        (``high``), and the mark before the batch. The mark after it is recorded."""
+        before = high = self.high_water_before(batch_id)
+        steps = []
+        for step, (file, latest) in enumerate(sorted(batch.groupBy(FILE).agg(F.max(ts)).collect(), key=lambda r: r[0])):
+            steps.append((file["file_path"], step, high))
+            high = max((t for t in (high, latest) if t is not None), default=None)
+        self.write("high_water", batch_id, self.spark.createDataFrame([(high,)], "max_ts bigint").coalesce(1))
+        marks = self.spark.createDataFrame(steps, "_path string, step int, high bigint").coalesce(1)
+        return batch.join(F.broadcast(marks), F.col(f"{FILE}.file_path") == F.col("_path")).drop(FILE, "_path"), before
 
     def high_water_before(self, batch_id: int):
         """Greatest event time of all batches before ``batch_id`` (None for the first).
