@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.time import weekday_text
 from playmart.operators.quality import null_counts, repeated_keys
 from playmart.plans import star
 from playmart.schemas import REQUIRED_BEFORE_WRITE, STAR_TABLES
@@ -44,12 +45,14 @@ def plays_on_weekday(songplays: DataFrame, time: DataFrame, weekday: int = 6) ->
     ``time`` holds one row per event, so first count its rows per timestamp
     (partial aggregate, then a shuffle of one row per distinct timestamp) and
     repeat each matching play that many times: the same multiset of rows as the
-    plain join, without shuffling the event-sized dimension.
+    plain join, without shuffling the event-sized dimension. Plays of other days,
+    which can't meet such a row, are left out before the join.
     """
-    per_ts = (time.where(F.col("weekday") == F.lit(str(int(weekday))))
+    wanted = F.lit(str(int(weekday)))
+    per_ts = (time.where(F.col("weekday") == wanted)
               .groupBy("start_time").agg(F.count(F.lit(1)).alias("_k")))
     cols = songplays.columns
-    return (songplays.join(per_ts, "start_time")
+    return (songplays.where(weekday_text("start_time") == wanted).join(per_ts, "start_time")
             .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_k").cast("int"))))
             .select(*cols))
 

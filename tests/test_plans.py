@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, co-located joins skip the exchange, and
 no report evaluates Python."""
 
+import re
+
 from playmart.plans import activity, reports, star
 from playmart.sources.tables import log_events, staged_inputs
 from playmart.warehouse import Warehouse
@@ -54,3 +56,16 @@ def test_time_range_filter_reaches_the_stored_fact(spark, small_dir, tmp_path):
                                         "2018-12-01 00:00:00")
     plan = plan_of(ranged)
     assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
+
+
+def joined(df):
+    """The first input of the outermost join."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    return node.children().head()
+
+
+def test_plays_of_other_weekdays_stay_out_of_the_join(spark, small_dir):
+    from playmart.plans import star_jobs
+    assert "dayofweek(" in joined(star_jobs.plays_on_weekday(spark, small_dir)).toString()
