@@ -98,17 +98,17 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def normalized_song_match(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays matched to catalog rows on trimmed, lower-cased title and artist name."""
-    events = staged_events(log).where(F.col("page") == "NextSong")
-    songs = staged_songs(catalog)
-    ev = events.withColumn("_ls", loose_text("song")).withColumn("_la", loose_text("artist"))
-    sg = songs.withColumn("_lt", loose_text("title")).withColumn("_lan", loose_text("artist_name"))
-    pairs = ev.join(sg, (ev["_ls"] == sg["_lt"]) & (ev["_la"] == sg["_lan"]))
-    exact = (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name"))
-    return pairs.select(
+    # The join moves each text once, as it is compared; a hash tells whether it was written alike too.
+    plays = staged_events(log).where(F.col("page") == "NextSong").select(
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
-        "location", F.col("userAgent").alias("user_agent"),
-        F.coalesce(exact, F.lit(False)).alias("exact"))
+        F.col("sessionId").cast("string").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+        loose_text("song").alias("_song"), loose_text("artist").alias("_artist"), F.xxhash64("song", "artist").alias("_played"))
+    songs = staged_songs(catalog).select(
+        "song_id", "artist_id", loose_text("title").alias("_song"), loose_text("artist_name").alias("_artist"),
+        F.xxhash64("title", "artist_name").alias("_listed"))
+    return plays.join(songs, ["_song", "_artist"]).select(
+        "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+        (F.col("_played") == F.col("_listed")).alias("exact"))
 
 
 # -- breakdowns of the fact ---------------------------------------------------------

@@ -66,6 +66,12 @@ def joined(df):
     return node.children().head()
 
 
+def test_loose_match_moves_each_text_once(spark, small_dir):
+    from playmart import jobs
+    moved = joined(jobs.normalized_song_match(spark, small_dir)).output().mkString(" ")
+    assert "_song#" in moved and not re.search(r"\b(song|artist)#", moved)
+
+
 def test_plays_of_other_weekdays_stay_out_of_the_join(spark, small_dir):
     from playmart.plans import star_jobs
     assert "dayofweek(" in joined(star_jobs.plays_on_weekday(spark, small_dir)).toString()
